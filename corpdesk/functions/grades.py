@@ -30,7 +30,11 @@ def leading_integer(grade) -> Column:
     """The grade's leading integer after leading blanks, 0 when there is none; null stays null."""
     g = F.col(grade) if isinstance(grade, str) else grade
     digits = F.regexp_extract(g, LEADING_INTEGER, 1)
-    return F.when(g.isNotNull(), F.coalesce(digits.try_cast("bigint"), F.lit(0).cast("bigint")))
+    zero = F.lit(0).cast("bigint")
+    # Cast only text that holds digits: a failed cast is far slower than the test.
+    return F.when(g.isNull(), F.lit(None).cast("bigint")).when(digits == "", zero).otherwise(
+        F.coalesce(digits.try_cast("bigint"), zero)
+    )
 
 
 def _letters(grade, table: dict[str, int], otherwise: Column) -> Column:
