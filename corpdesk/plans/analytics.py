@@ -263,3 +263,23 @@ def dedup_sale_lines(spark: SparkSession, root) -> DataFrame:
     return as_database(spark, root).distinct("sale_product")
 
 
+
+
+def salary_outliers(spark: SparkSession, root, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
+    """Payments above ``factor`` times their employee's median positive payment.
+
+    Catches amounts keyed in a hundred times too large.  The median comes from a
+    mergeable quantile sketch per employee, so no employee's payments are gathered
+    into one list; reversals (negative amounts) are left out of the median.
+    """
+    db = as_database(spark, root)
+    pay = db.distinct("employee_salary").where(F.col("employee_id").isNotNull() & (F.col("amount") > 0))
+    medians = pay.groupBy("employee_id").agg(
+        F.percentile_approx("amount", 0.5, accuracy).alias("employee_median"), F.count("*").alias("payments")
+    )
+    return pay.join(medians.where(F.col("payments") >= 3), "employee_id").where(
+        F.col("amount") > F.col("employee_median") * F.lit(factor)
+    ).select(
+        "transaction_number", "employee_id", "pay_date", "amount", "employee_median",
+        (F.col("amount") / F.col("employee_median")).cast("double").alias("ratio"),
+    )

@@ -78,3 +78,17 @@ def test_duplicate_resolution_links_variants(spark, tmp_path):
     db = Database(spark, str(tmp_path), {"person": person})
     got = {r.person_id: (r.cluster_id, r.cluster_size) for r in person_duplicate_resolution(spark, db).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1)}
+
+
+def test_salary_outliers_flags_inflated_payments(spark, tmp_path):
+    from corpdesk.plans.analytics import salary_outliers
+
+    d = dt.date(2020, 1, 31)
+    # Payments made up for the test: one amount keyed a hundred times too large, one reversal.
+    rows = [(i, 1, d, Decimal("3000.00")) for i in range(1, 8)] + [(8, 1, d, Decimal("300000.00")),
+                                                                   (9, 1, d, Decimal("-3000.00")),
+                                                                   (10, 2, d, Decimal("50.00")), (11, 2, d, Decimal("55.00"))]
+    sal = spark.createDataFrame(rows, schema.SCHEMAS["employee_salary"])
+    db = Database(spark, str(tmp_path), {"employee_salary": sal})
+    got = [(r.transaction_number, r.employee_median) for r in salary_outliers(spark, db).collect()]
+    assert got == [(8, Decimal("3000.00"))]
