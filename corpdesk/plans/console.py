@@ -18,6 +18,7 @@ from corpdesk.plans import selection
 from corpdesk.plans.views import avg_salary, items_sold, part_cost_of, typed_products, units_by_product
 from corpdesk.sources.tables import Database, as_database
 
+# The applicant that the shipped console report asks about.
 DEFAULT_APPLICANT = "Hellen Cole"
 
 
