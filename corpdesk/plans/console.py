@@ -33,7 +33,7 @@ def _interviews_for_job(db: Database, job_id: int) -> DataFrame:
     apps = (
         db.table("job_application").where(F.col("job_id") == F.lit(job_id))
         .select("application_id", "person_id", "job_id")
-        .join(db.table("job_position").select("job_id"), "job_id", "left_semi")
+        .join(db.table("job_position").select("job_id").distinct(), "job_id", "left_semi")
     )
     iv = db.table("interview").select("interview_id", "application_id", "panel").where(
         F.col("application_id").isNotNull()
@@ -63,7 +63,7 @@ def department_jobs_in_month(spark: SparkSession, root, department: str = "Marke
 def _no_supervisees(db: Database, name_col: str) -> DataFrame:
     bosses = db.table("employee").select(F.col("supervised_by").alias("employee_id")).where(
         F.col("employee_id").isNotNull()
-    )
+    ).distinct()
     return _named_employees(db, name_col).join(bosses, "employee_id", "left_anti").select("employee_id", name_col)
 
 
@@ -77,14 +77,14 @@ def sites_without_sales(spark: SparkSession, root, year: int = 2011, month: int
     db = as_database(spark, root)
     sold = db.table("sales_history").where(in_month("sale_date", year, month)).select("site_id").where(
         F.col("site_id").isNotNull()
-    )
+    ).distinct()
     return db.table("marketing_site").join(sold, "site_id", "left_anti").select(
         "site_id", F.col("name").alias("site_name"), "location"
     )
 
 
 def _unfilled_jobs(db: Database, scale: str, as_of, min_avg, min_rounds) -> DataFrame:
-    groups = selection.pool(selection.scored_interviews(db, scale), "job_id")
+    groups = selection.pool_totals(selection.application_totals(db, scale), "job_id")
     passing = groups.where(selection.passes(min_avg, min_rounds)).select("job_id")
     jobs = db.table("job_position").where(F.col("posted_date") < month_cutoff(as_of, 1))
     return anti_join_null_aware(jobs, passing, "job_id").select("job_id", "description")
@@ -121,7 +121,7 @@ def sold_all_premium_types(spark: SparkSession, root, price=200) -> DataFrame:
         folded("product_type").alias("type_key")
     )
     required = distinct_count_with_null(premium_types, "type_key")
-    sellers = db.table("sales_history").select("employee_id").where(F.col("employee_id").isNotNull())
+    sellers = db.table("sales_history").select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
     candidates = _named_employees(db, "salesman_name").join(sellers, "employee_id", "left_semi")
     sold = _seller_premium_types(db, price).groupBy("employee_id").agg(F.count("*").alias("sold_types"))
     return (
@@ -136,14 +136,14 @@ def departments_without_posts(spark: SparkSession, root, start="2011-01-01", end
     db = as_database(spark, root)
     posted = db.table("job_position").where(in_range("posted_date", start, end)).select("department_id").where(
         F.col("department_id").isNotNull()
-    )
+    ).distinct()
     return db.table("department").join(posted, "department_id", "left_anti").select(
         "department_id", F.col("name").alias("department_name")
     )
 
 
 def _internal_applicants(db: Database, job_id: int, name_col: str, dept_col: str, keep_empty: bool) -> DataFrame:
-    applied = db.table("job_application").where(F.col("job_id") == F.lit(job_id)).select("person_id")
+    applied = db.table("job_application").where(F.col("job_id") == F.lit(job_id)).select("person_id").distinct()
     person = db.table("person").select("person_id", F.col("name").alias(name_col)).join(applied, "person_id", "left_semi")
     emp = db.table("employee").select(
         "employee_id", "person_id",
@@ -218,8 +218,9 @@ def worked_in_all_departments(spark: SparkSession, root) -> DataFrame:
 
 
 def _selected_people(db: Database, scale: str, min_avg, min_rounds) -> DataFrame:
-    scored = selection.scored_interviews(db, scale)
-    pooled = selection.pool(scored, "person_id").where(selection.passes(min_avg, min_rounds))
+    pooled = selection.pool_totals(selection.application_totals(db, scale), "person_id").where(
+        selection.passes(min_avg, min_rounds)
+    )
     return pooled.select("person_id")
 
 
@@ -240,7 +241,7 @@ def selected_for_all_jobs(spark: SparkSession, root, min_avg=70, min_rounds: int
     An application without interviews fails; at least one application must name a job.
     """
     db = as_database(spark, root)
-    per_app = selection.pool(selection.scored_interviews(db, "fine"), "application_id")
+    per_app = selection.application_totals(db, "fine").drop("job_id", "person_id")
     apps = (
         db.table("job_application").select("application_id", "job_id", "person_id")
         .where(F.col("person_id").isNotNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,22 @@ def typed_tables(db: Database) -> dict[str, DataFrame]:
     return out
 
 
+# Independent table writes submitted at once, so small tables do not leave the cluster idle.
+CONCURRENT_WRITES = 4
+
+
+def write_all(frames: dict[str, DataFrame], version: str) -> dict[str, str]:
+    """Write each DataFrame to ``<version>/<name>`` as concurrent Spark jobs; returns the paths."""
+    def write(item):
+        name, df = item
+        path = f"{version}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        return dict(pool.map(write, frames.items()))
+
+
 def _counts(spark: SparkSession, written: dict[str, str], label: str) -> DataFrame:
     parts = [
         spark.read.parquet(path).groupBy().agg(F.count("*").alias("row_count")).select(
@@ -54,11 +71,7 @@ def load_typed_tables(spark: SparkSession, root, out: str | None = None) -> Data
     db = as_database(spark, root)
     base = out or work_dir(spark, "typed_database")
     version = versioned.next_version_path(spark, base)
-    written = {}
-    for name, df in typed_tables(db).items():
-        path = f"{version}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
+    written = write_all(typed_tables(db), version)
     versioned.commit(spark, version)
     return _counts(spark, written, "table_name")
 
@@ -82,10 +95,6 @@ def run_script_reports(spark: SparkSession, root, out: str | None = None) -> Dat
     load_typed_tables(spark, db, f"{base}/typed")
     define_views(spark, db)
     version = versioned.next_version_path(spark, f"{base}/reports")
-    written = {}
-    for name, report in REPORTS.items():
-        path = f"{version}/{name}"
-        report(spark, db).write.mode("overwrite").parquet(path)
-        written[name] = path
+    written = write_all({name: report(spark, db) for name, report in REPORTS.items()}, version)
     versioned.commit(spark, version)
     return _counts(spark, written, "report")

@@ -69,7 +69,7 @@ def sold_any_premium(spark: SparkSession, root, price=200) -> DataFrame:
     lines = db.table("sale_product").select("sale_id", "product_id").join(premium, "product_id", "left_semi")
     sellers = (
         db.table("sales_history").select("sale_id", "employee_id").where(F.col("employee_id").isNotNull())
-        .join(lines, "sale_id", "left_semi").select("employee_id")
+        .join(lines.select("sale_id").distinct(), "sale_id", "left_semi").select("employee_id").distinct()
     )
     staff = console._named_employees(db, "name").select("employee_id", "name")
     sold = staff.join(sellers, "employee_id", "left_semi")

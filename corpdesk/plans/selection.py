@@ -16,15 +16,27 @@ from corpdesk.functions.grades import SCALES
 from corpdesk.sources.tables import Database
 
 
-def scored_interviews(db: Database, scale: str = "fine") -> DataFrame:
-    """Distinct interviews of existing applications with their score on ``scale``.
+def application_totals(db: Database, scale: str = "fine") -> DataFrame:
+    """Rule totals per existing application, reduced from distinct interviews before any join.
 
-    Columns: interview_id, application_id, job_id, person_id, score.
+    Columns: application_id, job_id, person_id, score_sum, scored, interviews.  The
+    totals are additive, so pooling by job or person sums them; a heavily interviewed
+    application reaches the join as one row.
     """
-    iv = db.table("interview").select("interview_id", "application_id", "grade").dropDuplicates()
+    iv = (
+        db.table("interview").select("interview_id", "application_id", "grade")
+        .where(F.col("application_id").isNotNull()).dropDuplicates()
+        .withColumn("score", SCALES[scale]("grade"))
+    )
+    per_app = iv.groupBy("application_id").agg(*pool_columns())
     apps = db.table("job_application").select("application_id", "job_id", "person_id")
-    return iv.join(apps, "application_id").select(
-        "interview_id", "application_id", "job_id", "person_id", SCALES[scale]("grade").alias("score")
+    return per_app.join(apps, "application_id")
+
+
+def pool_totals(totals: DataFrame, by: str) -> DataFrame:
+    """Sum per-application totals per ``by`` group."""
+    return totals.groupBy(by).agg(
+        F.sum("score_sum").alias("score_sum"), F.sum("scored").alias("scored"), F.sum("interviews").alias("interviews")
     )
 
 

@@ -26,7 +26,7 @@ def salary_stats(db: Database) -> DataFrame:
         .groupBy("employee_id")
         .agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"))
     )
-    return stats.join(db.table("employee").select("employee_id"), "employee_id", "left_semi")
+    return stats.join(db.table("employee").select("employee_id").distinct(), "employee_id", "left_semi")
 
 
 def mean_amount(scale: int, precision: int) -> F.Column:
@@ -53,7 +53,7 @@ def passed_rounds(spark: SparkSession, root) -> DataFrame:
         .where(is_top_grade("grade")).dropDuplicates()
     )
     per_app = top.groupBy("application_id").agg(F.count("*").alias("passed_rounds"))
-    return per_app.join(db.table("job_application").select("application_id"), "application_id", "left_semi")
+    return per_app.join(db.table("job_application").select("application_id").distinct(), "application_id", "left_semi")
 
 
 def units_by_product(db: Database) -> DataFrame:
