@@ -136,7 +136,7 @@ def latest_interview_per_application(spark: SparkSession, root) -> DataFrame:
     best = iv.groupBy("application_id").agg(
         F.max(F.struct(
             F.col("date_time").isNotNull().alias("has_time"),
-            F.coalesce("date_time", F.lit(dt.datetime(1, 1, 1)).cast("timestamp_ntz")).alias("t"),
+            F.coalesce("date_time", F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("t"),
             F.col("interview_id"), F.col("grade"), F.col("date_time"),
         )).alias("b")
     )

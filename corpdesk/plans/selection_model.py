@@ -8,8 +8,6 @@ applications and scored on all of them.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +19,7 @@ from corpdesk.plans import selection
 from corpdesk.sources.tables import as_database
 
 FEATURES = ["early_interviews", "early_scored", "early_mean", "early_min", "early_max", "early_top", "early_span_days"]
-LATEST = dt.datetime(9999, 12, 31)
+LATEST = "9999-12-31 00:00:00"
 
 
 def early_interviews(iv: DataFrame, k: int) -> DataFrame:
