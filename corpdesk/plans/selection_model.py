@@ -71,7 +71,7 @@ def selection_outcome_model(spark: SparkSession, root, early: int = 2, test_shar
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats).withColumn(
         "label", F.col("selected").cast("double")
     )
-    model = LogisticRegression(maxIter=50, regParam=0.001).fit(data.where(F.col("split") == "train"))
+    model = LogisticRegression(maxIter=20, regParam=0.001).fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
     return scored.select(
         "application_id", "split", "early_interviews", "early_mean",
