@@ -30,6 +30,36 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+MiB = 1024 * 1024
+# Target bytes per task for scans and shuffles; fits comfortably in a 4-8 GiB executor slot.
+PARTITION_BYTES = 256 * MiB
+
+
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of Parquet with ``cores`` executor cores.
+
+    Shuffle partitions start at about one per 256 MiB of input (at least three waves of
+    tasks) and adaptive execution coalesces or splits them at run time; skewed join
+    partitions over 5x the median are split; streaming state lives in RocksDB so large
+    de-duplication state spills to disk.
+    """
+    partitions = max(3 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * MiB),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
