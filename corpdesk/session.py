@@ -38,12 +38,13 @@ PARTITION_BYTES = 256 * MiB
 def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of Parquet with ``cores`` executor cores.
 
-    Shuffle partitions start at about one per 256 MiB of input (at least three waves of
-    tasks) and adaptive execution coalesces or splits them at run time; skewed join
+    Shuffle partitions start at one per 512 MiB of input, since shuffles carry projected
+    and pre-aggregated rows (at least three waves of tasks); adaptive execution
+    coalesces them to the advisory size at run time, and skewed join
     partitions over 5x the median are split; streaming state lives in RocksDB so large
     de-duplication state spills to disk.
     """
-    partitions = max(3 * cores, -(-input_bytes // PARTITION_BYTES))
+    partitions = max(3 * cores, -(-input_bytes // (2 * PARTITION_BYTES)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
