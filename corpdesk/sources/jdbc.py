@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpdesk.sources.tables import conform
+from corpdesk.sources.tables import as_database, conform
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, key: str, partitions: int,
@@ -50,8 +50,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, options: dict | None = None,
 
 def export_sales(spark: SparkSession, root, url: str, table: str, options: dict | None = None) -> DataFrame:
     """Append the sales table to a database table and read the target back, typed."""
-    from corpdesk.sources.tables import as_database
-
     db = as_database(spark, root)
     write_jdbc(db.table("sales_history"), url, table, options)
     return read_jdbc(spark, url, table, "sale_id", spark.sparkContext.defaultParallelism, options=options,

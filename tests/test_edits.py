@@ -132,3 +132,13 @@ def test_validated_insert_accepts_or_rejects_whole(spark, tmp_path):
     assert (res2.accepted, res2.violations, res2.row_count) == (False, 5, 4)
     import os
     assert not os.path.exists(out2)
+
+
+def test_coercion_failures_name_fields_that_did_not_convert(spark):
+    from corpdesk.functions.coerce import coercion_failures
+
+    # Typed-in text made up for the test: a non-number age, a blank key and a NULL word.
+    raw = spark.createDataFrame([(" 7 ", " forty ", " NULL "), ("  ", "30", "x@y.test")],
+                                "person_id string, age string, email string")
+    got = sorted((r.column_name, r.value) for r in coercion_failures(raw, "person", "insert").collect())
+    assert got == [("person.age", " forty "), ("person.person_id", "  ")]
