@@ -77,10 +77,10 @@ def _source(spark: SparkSession, table: str, landing: str, files_per_batch: int)
     )
 
 
-def _keyed(agg: DataFrame, output: str, checkpoint: str, key: list[str], name: str) -> StreamingQuery:
+def _keyed(agg: DataFrame, output: str, checkpoint: str, key: list[str]) -> StreamingQuery:
     return (
         agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(KeyedTableSink(output, key)).trigger(availableNow=True).queryName(name).start()
+        .foreachBatch(KeyedTableSink(output, key)).trigger(availableNow=True).start()
     )
 
 
@@ -95,7 +95,7 @@ def ingest_sale_lines(spark: SparkSession, landing: str, output: str, checkpoint
     lines = _source(spark, "sale_product", landing, files_per_batch).dropDuplicates()
     return (
         lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).queryName("sale_line_ingest").start()
+        .trigger(availableNow=True).start()
     )
 
 
@@ -113,7 +113,7 @@ def sales_by_site_day(spark: SparkSession, landing: str, output: str, checkpoint
     daily = sales.groupBy("site_id", F.col("sale_date").alias("day")).agg(
         F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
     )
-    return _keyed(daily, output, checkpoint, ["site_id", "day"], "sales_by_site_day")
+    return _keyed(daily, output, checkpoint, ["site_id", "day"])
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def salary_means(spark: SparkSession, landing: str, employee: DataFrame, output:
         .join(employee.select("employee_id").distinct(), "employee_id", "left_semi")
     )
     agg = pay.groupBy("employee_id").agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"))
-    return _keyed(agg, output, checkpoint, ["employee_id"], "salary_means")
+    return _keyed(agg, output, checkpoint, ["employee_id"])
 
 
 def salary_means_result(table: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def interview_selection(spark: SparkSession, landing: str, output: str, checkpoi
     agg = iv.groupBy("application_id").agg(
         F.count("*").alias("interviews"), F.sum("score").alias("score_sum"), F.count("score").alias("scored")
     )
-    return _keyed(agg, output, checkpoint, ["application_id"], "interview_selection")
+    return _keyed(agg, output, checkpoint, ["application_id"])
 
 
 def selection_result(table: DataFrame, min_avg=70, min_rounds: int = 5) -> DataFrame:
