@@ -21,7 +21,7 @@ UNION ALL SELECT 'interview' AS table_name, 'not_null' AS rule, 'interview.inter
 UNION ALL SELECT 'sales_history' AS table_name, 'not_null' AS rule, 'sales_history.sale_id' AS column_name, coalesce(CAST(sale_id AS VARCHAR), '') AS row_key, CAST(NULL AS VARCHAR) AS value FROM sales_history WHERE sale_id IS NULL
 UNION ALL SELECT 'sale_product' AS table_name, 'not_null' AS rule, 'sale_product.sale_id' AS column_name, coalesce(CAST(sale_id AS VARCHAR), '') || ',' || coalesce(CAST(product_id AS VARCHAR), '') AS row_key, CAST(NULL AS VARCHAR) AS value FROM sale_product WHERE sale_id IS NULL
 UNION ALL SELECT 'sale_product' AS table_name, 'not_null' AS rule, 'sale_product.product_id' AS column_name, coalesce(CAST(sale_id AS VARCHAR), '') || ',' || coalesce(CAST(product_id AS VARCHAR), '') AS row_key, CAST(NULL AS VARCHAR) AS value FROM sale_product WHERE product_id IS NULL
-UNION ALL SELECT 'phone', 'not_null', 'phone.phone_number', CAST(person_id AS VARCHAR), raw FROM phone WHERE raw IS NULL OR trim(raw) = ''
+UNION ALL SELECT 'phone', 'not_null', 'phone.phone_number', CAST(person_id AS VARCHAR), NULL FROM phone WHERE raw IS NULL OR trim(raw) = ''
 UNION ALL SELECT 'employee_department', 'not_null', 'employee_department.department_id', CAST(employee_id AS VARCHAR), NULL FROM ed WHERE department_id IS NULL
 UNION ALL SELECT 'interview_panel', 'not_null', 'interview_panel.employee_id', CAST(interview_id AS VARCHAR), NULL FROM ip WHERE employee_id IS NULL
 UNION ALL SELECT 'product_part', 'not_null', 'product_part.part_id', CAST(product_id AS VARCHAR), NULL FROM pp WHERE part_id IS NULL

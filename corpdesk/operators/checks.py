@@ -76,15 +76,16 @@ def check_not_null_of(db: Database) -> DataFrame:
                                      row_key(*key), F.col(col)))
     el = child_elements(db)
     missing = [
-        ("phone", "phone_number", "person_id", F.col("phone_number").isNull() | (F.col("phone_number") == ""), "raw"),
-        ("employee_department", "department_id", "employee_id", F.col("department_id").isNull(), "department_id"),
-        ("interview_panel", "employee_id", "interview_id", F.col("employee_id").isNull(), "employee_id"),
-        ("product_part", "part_id", "product_id", F.col("part_id").isNull(), "part_id"),
-        ("vendor_part", "vendor_id", "part_id", F.col("vendor_id").isNull(), "vendor_id"),
+        ("phone", "phone_number", "person_id", F.col("phone_number").isNull() | (F.col("phone_number") == "")),
+        ("employee_department", "department_id", "employee_id", F.col("department_id").isNull()),
+        ("interview_panel", "employee_id", "interview_id", F.col("employee_id").isNull()),
+        ("product_part", "part_id", "product_id", F.col("part_id").isNull()),
+        ("vendor_part", "vendor_id", "part_id", F.col("vendor_id").isNull()),
     ]
-    for child, col, parent_key, cond, value in missing:
+    # A missing value has no text, so the value column is null; blank numbers count as missing.
+    for child, col, parent_key, cond in missing:
         frames.append(violations(el[child].where(cond), child, "not_null", f"{child}.{col}",
-                                 row_key(parent_key), F.col(value)))
+                                 row_key(parent_key), F.lit(None)))
     return _union(frames)
 
 
