@@ -22,10 +22,6 @@ def text_equals(col, value: str) -> Column:
     return folded(col) == F.lit(value)
 
 
-def text_in(col, values) -> Column:
-    return folded(col).isin(list(values))
-
-
 def trimmed_list(col) -> Column:
     """Distinct elements trimmed of surrounding white space, empty and null elements dropped."""
     c = F.col(col) if isinstance(col, str) else col

@@ -22,9 +22,6 @@ from corpdesk.operators.children import (
 )
 from corpdesk.sources.tables import Database, as_database
 
-VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "value")
-
-
 def row_key(*cols) -> Column:
     """Key values as text joined by ','; a missing value leaves its place empty."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) if isinstance(c, str) else F.coalesce(c.cast("string"), F.lit(""))

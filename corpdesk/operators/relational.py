@@ -29,7 +29,3 @@ def distinct_count_with_null(df: DataFrame, col: str) -> Column:
         (F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))).alias("n")
     ).select(F.coalesce("n", F.lit(0))).scalar()
 
-
-def group_label(col: str) -> Column:
-    """A collated group's label: its smallest stored spelling in binary order."""
-    return F.min(F.col(col))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpdesk.functions.dates import in_month, in_range, month_cutoff
 from corpdesk.functions.text import folded, joined_sorted, text_equals, trimmed_list
 from corpdesk.operators.children import interview_panel_rows_of, vendor_rows_of
-from corpdesk.operators.relational import anti_join_null_aware, distinct_count_with_null
+from corpdesk.operators.relational import anti_join_null_aware, distinct_count_with_null, top_k
 from corpdesk.plans import selection
 from corpdesk.plans.views import avg_salary, items_sold, part_cost_of, typed_products, units_by_product
 from corpdesk.sources.tables import Database, as_database
@@ -166,7 +166,7 @@ def internal_applicants(spark: SparkSession, root, job_id: int = 12345) -> DataF
 
 
 def _top_type(df: DataFrame, measure: str) -> DataFrame:
-    return df.orderBy(F.col(measure).desc_nulls_last(), F.col("product_type").asc_nulls_last()).limit(1)
+    return top_k(df, 1, F.col(measure).desc_nulls_last(), F.col("product_type").asc_nulls_last())
 
 
 def best_selling_type(spark: SparkSession, root) -> DataFrame:
@@ -263,9 +263,8 @@ def top_paid_employee(spark: SparkSession, root) -> DataFrame:
     db = as_database(spark, root)
     staff = _named_employees(db, "employee_name")
     v1 = avg_salary(spark, db).join(staff, "employee_id")
-    return (
-        v1.orderBy(F.col("avg_monthly_salary").desc_nulls_last(), "employee_id").limit(1)
-        .select("employee_id", "employee_name", "avg_monthly_salary")
+    return top_k(v1, 1, F.col("avg_monthly_salary").desc_nulls_last(), F.col("employee_id")).select(
+        "employee_id", "employee_name", "avg_monthly_salary"
     )
 
 

@@ -22,6 +22,7 @@ from corpdesk.operators.children import (
 )
 from corpdesk.plans import console
 from corpdesk.plans.console import DEFAULT_APPLICANT
+from corpdesk.operators.relational import top_k
 from corpdesk.plans.views import mean_amount, salary_stats
 from corpdesk.sources.tables import as_database
 
@@ -158,10 +159,9 @@ def top_paid_unrounded(spark: SparkSession, root) -> DataFrame:
     db = as_database(spark, root)
     stats = salary_stats(db).select("employee_id", mean_amount(6, 14).alias("avg_salary"))
     staff = console._named_employees(db, "name")
-    return (
-        stats.join(staff, "employee_id")
-        .orderBy(F.col("avg_salary").desc_nulls_last(), "employee_id").limit(1)
-        .select("employee_id", "name", "avg_salary")
+    ranked = stats.join(staff, "employee_id")
+    return top_k(ranked, 1, F.col("avg_salary").desc_nulls_last(), F.col("employee_id")).select(
+        "employee_id", "name", "avg_salary"
     )
 
 

@@ -7,7 +7,7 @@ vendors).  Everything here is metadata; no Spark job runs at import time.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -116,7 +116,6 @@ class Reference:
     column: str
     parent: str
     parent_column: str
-    key: tuple[str, ...] = field(default=())
 
     @property
     def path(self) -> str:

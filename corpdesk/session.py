@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,12 +93,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "-work"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be handed to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
