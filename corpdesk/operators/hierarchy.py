@@ -47,8 +47,7 @@ def _resolve_chains(edges: DataFrame) -> tuple[DataFrame, int]:
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
         F.col("parent").isNull().alias("done"),
     ))
-    resolved = state.where("done").count()
-    total = state.count()
+    resolved, total = state.agg(F.count_if("done"), F.count("*")).first()
     while resolved < total:
         look = state.select(
             F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"),
@@ -101,8 +100,9 @@ def _cycle_nodes(edges: DataFrame, state: DataFrame, unresolved: int) -> DataFra
     ring = _cut(on_cycle.join(edges, "employee_id").select(
         "employee_id", F.col("parent").alias("ptr"), F.least("employee_id", "parent").alias("cycle_id")
     ))
+    longest = ring.count()
     covered = 2
-    while covered < unresolved + 1:
+    while covered < longest:
         look = ring.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("cycle_id").alias("_m"))
         ring = _cut(ring.join(look, "ptr").select(
             "employee_id", F.col("_ptr").alias("ptr"), F.least("cycle_id", "_m").alias("cycle_id")
