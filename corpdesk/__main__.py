@@ -33,6 +33,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     run.add_argument("--master", default=None, help="Spark master when no session is configured")
     run.add_argument("--rows", type=int, default=20)
+    stream = sub.add_parser("stream", help="run one streaming job over a landing folder")
+    stream.add_argument("job", choices=["sale_lines", "sales_by_site_day", "salary_means", "interview_selection"])
+    stream.add_argument("--landing", required=True, help="folder where the table's Parquet files arrive")
+    stream.add_argument("--output", required=True)
+    stream.add_argument("--checkpoint", required=True, help="shared folder for progress and state")
+    stream.add_argument("--tables", help="stored tables (salary_means reads employee from here)")
+    stream.add_argument("--every", help="micro-batch interval such as '1 minute'; default: process what has landed")
+    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -44,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    if args.command == "stream":
+        return _stream(args)
+
     builder = SparkSession.builder.appName(f"corpdesk {args.job}")
     if args.master:
         builder = builder.master(args.master)
@@ -58,5 +70,31 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(args) -> int:
+    from pyspark.sql import SparkSession
+
+    from corpdesk.sources.tables import Database
+    from corpdesk.streaming import jobs
+
+    builder = SparkSession.builder.appName(f"corpdesk stream {args.job}")
+    if args.master:
+        builder = builder.master(args.master)
+    spark = builder.getOrCreate()
+    common = dict(files_per_batch=args.files_per_batch, every=args.every)
+    if args.job == "sale_lines":
+        query = jobs.ingest_sale_lines(spark, args.landing, args.output, args.checkpoint, **common)
+    elif args.job == "sales_by_site_day":
+        query = jobs.sales_by_site_day(spark, args.landing, args.output, args.checkpoint, **common)
+    elif args.job == "salary_means":
+        if not args.tables:
+            raise SystemExit("salary_means needs --tables for the employee table")
+        employee = Database(spark, args.tables).table("employee")
+        query = jobs.salary_means(spark, args.landing, employee, args.output, args.checkpoint, **common)
+    else:
+        query = jobs.interview_selection(spark, args.landing, args.output, args.checkpoint, **common)
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -70,6 +70,11 @@ class KeyedTableSink:
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
 
 
+def _trigger(writer, every: str | None):
+    """Run until the landed files are processed (``every`` None), or continuously at an interval."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def _source(spark: SparkSession, table: str, landing: str, files_per_batch: int) -> DataFrame:
     return (
         spark.readStream.schema(schema.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -77,15 +82,15 @@ def _source(spark: SparkSession, table: str, landing: str, files_per_batch: int)
     )
 
 
-def _keyed(agg: DataFrame, output: str, checkpoint: str, key: list[str]) -> StreamingQuery:
-    return (
-        agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(KeyedTableSink(output, key)).trigger(availableNow=True).start()
+def _keyed(agg: DataFrame, output: str, checkpoint: str, key: list[str], every: str | None) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        KeyedTableSink(output, key)
     )
+    return _trigger(writer, every).start()
 
 
 def ingest_sale_lines(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Append distinct sale lines to a Parquet table, exactly once.
 
     Seen rows live in the de-duplication state of the checkpoint, so a repeat arriving
@@ -93,14 +98,12 @@ def ingest_sale_lines(spark: SparkSession, landing: str, output: str, checkpoint
     atomically through its own log.
     """
     lines = _source(spark, "sale_product", landing, files_per_batch).dropDuplicates()
-    return (
-        lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    writer = lines.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    return _trigger(writer, every).start()
 
 
 def sales_by_site_day(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Sales and revenue per site and sale day, kept up to date in a keyed table.
 
     The state holds one entry per (site, day), which the calendar and the site
@@ -113,7 +116,7 @@ def sales_by_site_day(spark: SparkSession, landing: str, output: str, checkpoint
     daily = sales.groupBy("site_id", F.col("sale_date").alias("day")).agg(
         F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
     )
-    return _keyed(daily, output, checkpoint, ["site_id", "day"])
+    return _keyed(daily, output, checkpoint, ["site_id", "day"], every)
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def monthly_from_daily(daily: DataFrame) -> DataFrame:
 
 
 def salary_means(spark: SparkSession, landing: str, employee: DataFrame, output: str, checkpoint: str,
-                 files_per_batch: int = 1) -> StreamingQuery:
+                 files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Running sum and count of payments per existing employee; each transaction counts once."""
     pay = (
         _source(spark, "employee_salary", landing, files_per_batch)
@@ -133,7 +136,7 @@ def salary_means(spark: SparkSession, landing: str, employee: DataFrame, output:
         .join(employee.select("employee_id").distinct(), "employee_id", "left_semi")
     )
     agg = pay.groupBy("employee_id").agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"))
-    return _keyed(agg, output, checkpoint, ["employee_id"])
+    return _keyed(agg, output, checkpoint, ["employee_id"], every)
 
 
 def salary_means_result(table: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def salary_means_result(table: DataFrame) -> DataFrame:
 
 
 def interview_selection(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                        files_per_batch: int = 1) -> StreamingQuery:
+                        files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Running interview count and fine-scale score totals per application."""
     iv = (
         _source(spark, "interview", landing, files_per_batch)
@@ -153,7 +156,7 @@ def interview_selection(spark: SparkSession, landing: str, output: str, checkpoi
     agg = iv.groupBy("application_id").agg(
         F.count("*").alias("interviews"), F.sum("score").alias("score_sum"), F.count("score").alias("scored")
     )
-    return _keyed(agg, output, checkpoint, ["application_id"])
+    return _keyed(agg, output, checkpoint, ["application_id"], every)
 
 
 def selection_result(table: DataFrame, min_avg=70, min_rounds: int = 5) -> DataFrame:
