@@ -27,3 +27,20 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
         F.col("_local").isNull() & F.col("_offset").isNull(), F.lit(None)
     ).otherwise(F.coalesce("_local", F.lit(0)) + F.coalesce("_offset", F.lit(0)))
     return joined.withColumn(out, total).drop("_chunk", "_local", "_offset")
+
+
+def top_k_per_group(df: DataFrame, group: str, value: str, k: int, salt_on: str, buckets: int | None = None,
+                    out: str = "rank") -> DataFrame:
+    """Rows whose ``rank()`` by ``value`` descending within ``group`` is at most ``k`` (ties share a rank).
+
+    Two phases keep a hot group out of one task: rows are first ranked within
+    (group, hash bucket of ``salt_on``) and only each bucket's top ``k`` (ties kept) go on
+    to the final rank per group.  Any row of global rank at most ``k`` survives its
+    bucket, and so does every row above it, so the final ranks are exact.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(salt_on), F.lit(n)))
+    local = Window.partitionBy(group, "_bucket").orderBy(F.col(value).desc())
+    candidates = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k).drop("_local", "_bucket")
+    final = Window.partitionBy(group).orderBy(F.col(value).desc())
+    return candidates.withColumn(out, F.rank().over(final).cast("int")).where(F.col(out) <= k)

@@ -16,7 +16,7 @@ from corpdesk.functions.dates import month_start
 from corpdesk.functions.grades import coarse_score, fine_score, numeric_score
 from corpdesk.functions.text import folded
 from corpdesk.operators.children import employee_department_rows_of, vendor_rows_of
-from corpdesk.operators.windows import running_sum
+from corpdesk.operators.windows import running_sum, top_k_per_group
 from corpdesk.plans import selection
 from corpdesk.plans.views import MONEY_SUM, part_cost_of
 from corpdesk.sources.tables import as_database
@@ -234,16 +234,16 @@ def customer_purchase_summary(spark: SparkSession, root) -> DataFrame:
 def top_sellers_per_site(spark: SparkSession, root, k: int = 3) -> DataFrame:
     """Top ``k`` employees by revenue at each site, ties sharing a rank (1, 1, 3).
 
-    Revenue is reduced per (site, employee) before ranking, so the window sees one row
-    per pair, never a site's raw sales.
+    Revenue is reduced per (site, employee) before ranking, and the ranking runs in two
+    phases over hash buckets of employees, so a site holding most pairs is still ranked
+    by many tasks.
     """
     db = as_database(spark, root)
     sales = db.table("sales_history").where(F.col("site_id").isNotNull() & F.col("employee_id").isNotNull())
     pairs = sales.groupBy("site_id", "employee_id").agg(F.sum("total_amount").cast(MONEY_SUM).alias("revenue")).where(
         F.col("revenue").isNotNull()
     )
-    w = Window.partitionBy("site_id").orderBy(F.col("revenue").desc())
-    return pairs.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    return top_k_per_group(pairs, "site_id", "revenue", k, salt_on="employee_id")
 
 
 def grade_scores(spark: SparkSession, root) -> DataFrame:

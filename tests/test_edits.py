@@ -141,3 +141,21 @@ def test_coercion_failures_name_fields_that_did_not_convert(spark):
                                 "person_id string, age string, email string")
     got = sorted((r.column_name, r.value) for r in coercion_failures(raw, "person", "insert").collect())
     assert got == [("person.age", " forty "), ("person.person_id", "  ")]
+
+
+def test_top_k_per_group_matches_a_plain_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from corpdesk.operators.windows import top_k_per_group
+
+    rnd = random.Random(5)
+    # Made-up revenues with many ties and one group holding most rows.
+    rows = [(1 if i % 3 else rnd.randrange(2, 6), i, float(rnd.randrange(0, 12))) for i in range(600)]
+    df = spark.createDataFrame(rows, "g bigint, e bigint, v double")
+    got = sorted(tuple(r) for r in top_k_per_group(df, "g", "v", 3, salt_on="e", buckets=7).collect())
+    plain = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int"))
+    want = sorted(tuple(r) for r in plain.where("rank <= 3").collect())
+    assert got == want
