@@ -59,3 +59,15 @@ def test_against_brute_force(spark, sup):
     assert got_chain == want_chain
     got_size = {r.employee_id: (r.direct_reports, r.all_reports) for r in subtree_sizes_of(emp).collect()}
     assert got_size == want_size
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", [(chains_of, "supervision_chain"), (subtree_sizes_of, "supervision_subtree_size")])
+def test_matches_recursive_sql(spark, folder, fn, sql):
+    from corpdesk import sqltext
+    from corpdesk.sources.tables import Database
+    from tests.helpers import assert_same_rows, data_dir, duck_rows
+
+    root = data_dir(folder)
+    got = fn(Database(spark, root).table("employee")).collect()
+    assert_same_rows(got, duck_rows(root, sqltext.load("corpdesk.operators", sql)), f"{sql} on {folder}")
