@@ -283,3 +283,25 @@ def salary_outliers(spark: SparkSession, root, factor: float = 10.0, accuracy: i
         "transaction_number", "employee_id", "pay_date", "amount", "employee_median",
         (F.col("amount") / F.col("employee_median")).cast("double").alias("ratio"),
     )
+
+
+def vendor_pricing_summary(spark: SparkSession, root) -> DataFrame:
+    """Per vendor: parts supplied, distinct part types, and lowest, mean and highest part price.
+
+    Part types are counted ignoring case and accents; the mean is over parts with a
+    price, rounded half up once to cents from the exact sum.
+    """
+    db = as_database(spark, root)
+    supplied = db.table("component").select(
+        "part_id", folded("part_type").alias("type_key"), "price", F.explode("vendors.vendor_id").alias("vendor_id")
+    ).where(F.col("vendor_id").isNotNull()).dropDuplicates(["vendor_id", "part_id"])
+    per_vendor = supplied.groupBy("vendor_id").agg(
+        F.count("*").alias("parts"),
+        F.count_distinct("type_key").alias("part_types"),
+        F.min("price").alias("min_price"),
+        F.round(F.try_divide(F.sum("price"), F.count("price")), 2).cast("decimal(10,2)").alias("mean_price"),
+        F.max("price").alias("max_price"),
+    )
+    return per_vendor.join(vendor_rows_of(db.table("component")), "vendor_id").select(
+        "vendor_id", "vendor_name", "parts", "part_types", "min_price", "mean_price", "max_price"
+    )

@@ -26,6 +26,7 @@ CASES = [
     (analytics.top_sellers_per_site, "corpdesk.plans", "top_sellers_per_site"),
     (analytics.grade_scores, "corpdesk.plans", "grade_scores"),
     (analytics.dedup_sale_lines, "corpdesk.plans", "dedup_sale_lines"),
+    (analytics.vendor_pricing_summary, "corpdesk.plans", "vendor_pricing_summary"),
     (catalog.table_inventory, "corpdesk.plans", "table_inventory"),
     (catalog.adhoc_sql, "corpdesk.plans", "adhoc_department_postings"),
     (children.phone_rows, "corpdesk.operators", "phone_rows"),
