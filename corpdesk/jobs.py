@@ -27,6 +27,7 @@ JOBS = {
         analytics.cheapest_vendor_per_part_type, analytics.sale_total_reconciliation, analytics.person_email_match,
         analytics.department_headcount_as_of, analytics.customer_purchase_summary, analytics.top_sellers_per_site,
         analytics.grade_scores, analytics.dedup_sale_lines, analytics.salary_outliers, analytics.vendor_pricing_summary,
+        analytics.headcount_by_month,
         catalog.table_inventory, catalog.column_profile, catalog.adhoc_sql,
         children.phone_rows, children.employee_department_rows, children.interview_panel_rows,
         children.product_part_rows, children.vendor_rows, children.vendor_part_rows,

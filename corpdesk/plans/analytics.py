@@ -305,3 +305,36 @@ def vendor_pricing_summary(spark: SparkSession, root) -> DataFrame:
     return per_vendor.join(vendor_rows_of(db.table("component")), "vendor_id").select(
         "vendor_id", "vendor_name", "parts", "part_types", "min_price", "mean_price", "max_price"
     )
+
+
+def headcount_by_month(spark: SparkSession, root) -> DataFrame:
+    """Employees assigned to each department on the first day of every month.
+
+    Each assignment (as in the employee-department table, null start ignored) adds +1 at
+    the first month start on or after its start and -1 at the first month start after
+    its end; an assignment covering no month start adds nothing.  A running sum over
+    each department's months turns the events into headcounts.  Months run from a department's first event to the last month start on
+    or before the latest date in any assignment, so the work grows with assignments and
+    months, never with their product.
+    """
+    db = as_database(spark, root)
+    rows = employee_department_rows_of(db.table("employee").select("employee_id", "departments")).where(
+        F.col("start_date").isNotNull()
+    )
+    start = F.when(F.dayofmonth("start_date") == 1, F.col("start_date")).otherwise(
+        F.add_months(F.trunc("start_date", "month"), 1)
+    )
+    stop = F.add_months(F.trunc("end_date", "month"), 1)
+    spans = rows.select("department_id", start.alias("on"), stop.alias("off")).where(
+        F.col("off").isNull() | (F.col("off") > F.col("on"))
+    )
+    events = spans.select("department_id", F.col("on").alias("month"), F.lit(1).alias("d")).unionByName(
+        spans.where(F.col("off").isNotNull()).select("department_id", F.col("off").alias("month"), F.lit(-1).alias("d"))
+    ).groupBy("department_id", "month").agg(F.sum("d").alias("delta"))
+    last = rows.agg(F.trunc(F.greatest(F.max("start_date"), F.max("end_date")), "month")).scalar()
+    span = events.groupBy("department_id").agg(F.min("month").alias("first"))
+    grid = span.select("department_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    w = Window.partitionBy("department_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(events, ["department_id", "month"], "left").select(
+        "department_id", "month", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint").alias("headcount")
+    )

@@ -27,6 +27,7 @@ CASES = [
     (analytics.grade_scores, "corpdesk.plans", "grade_scores"),
     (analytics.dedup_sale_lines, "corpdesk.plans", "dedup_sale_lines"),
     (analytics.vendor_pricing_summary, "corpdesk.plans", "vendor_pricing_summary"),
+    (analytics.headcount_by_month, "corpdesk.plans", "headcount_by_month"),
     (catalog.table_inventory, "corpdesk.plans", "table_inventory"),
     (catalog.adhoc_sql, "corpdesk.plans", "adhoc_department_postings"),
     (children.phone_rows, "corpdesk.operators", "phone_rows"),

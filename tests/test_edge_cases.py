@@ -70,3 +70,15 @@ def test_grade_longer_than_five_characters_is_a_domain_violation(spark, tmp_path
     db = make_db(spark, tmp_path, interview=iv)
     got = checks.check_domain_of(db).where(F.col("table_name") == "interview").collect()
     assert [(r.column_name, r.row_key, r.value) for r in got] == [("interview.grade", "2", "Superb")]
+
+
+def test_monthly_headcount_ignores_assignments_that_cover_no_month_start(spark, tmp_path):
+    from corpdesk.plans.analytics import headcount_by_month
+
+    # Assignments made up for the test: one normal, one ending before it starts, one open.
+    e = [employee(1, 1, depts=[(5, dt.date(2020, 1, 15), dt.date(2020, 3, 31))]),
+         employee(2, 2, depts=[(5, dt.date(2020, 5, 10), dt.date(2020, 3, 1))]),
+         employee(3, 3, depts=[(5, dt.date(2020, 3, 1), None)])]
+    db = make_db(spark, tmp_path, employee=e)
+    got = {r.month: r.headcount for r in headcount_by_month(spark, db).collect()}
+    assert got == {dt.date(2020, 2, 1): 1, dt.date(2020, 3, 1): 2, dt.date(2020, 4, 1): 1, dt.date(2020, 5, 1): 1}
