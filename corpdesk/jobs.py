@@ -35,6 +35,6 @@ JOBS = {
         checks.integrity_audit, hierarchy.supervision_chain, hierarchy.supervision_subtree_size,
         approx.approx_distinct_customers_per_product, approx.approx_salary_percentiles, approx.approx_top_products,
         edit_jobs.update_salaries_where, edit_jobs.delete_salaries_where,
-        loading.load_typed_tables, loading.run_script_reports, forecasting.demand_forecast,
+        loading.load_typed_tables, loading.run_script_reports, loading.write_deduplicated_tables, forecasting.demand_forecast,
         selection_model.selection_outcome_model, entity_resolution.person_duplicate_resolution)},
 }

@@ -42,7 +42,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _distinct_parent(db: Database, table: str) -> DataFrame:
     """Distinct parent rows projected to the key and the list column."""
-    return db.table(table).select(*schema.KEYS[table], schema.LIST_COLUMNS[table]).dropDuplicates()
+    return db.distinct(table, *schema.KEYS[table], schema.LIST_COLUMNS[table])
 
 
 def child_elements(db: Database) -> dict[str, DataFrame]:

@@ -136,8 +136,8 @@ def validated_insert(spark: SparkSession, db: Database, table: str, batch: DataF
     typed = conform(batch, name)
     n_bad = batch_violations(db, name, typed).count()
     if n_bad == 0:
-        written = write_table(insert_rows(db.table(name).dropDuplicates(), typed), out)
+        written = write_table(insert_rows(db.distinct(name), typed), out)
         rows = written.dropDuplicates().count()
     else:
-        rows = db.table(name).dropDuplicates().count()
+        rows = db.distinct(name).count()
     return spark.createDataFrame([(n_bad == 0, n_bad, rows)], "accepted boolean, violations bigint, row_count bigint")

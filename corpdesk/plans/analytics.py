@@ -249,7 +249,7 @@ def top_sellers_per_site(spark: SparkSession, root, k: int = 3) -> DataFrame:
 def grade_scores(spark: SparkSession, root) -> DataFrame:
     """Every distinct interview's grade scored on the fine, coarse and numeric scales."""
     db = as_database(spark, root)
-    iv = db.table("interview").select("interview_id", "grade").dropDuplicates()
+    iv = db.distinct("interview", "interview_id", "grade")
     return iv.select(
         "interview_id", "grade",
         fine_score("grade").alias("fine_score"),

@@ -30,7 +30,7 @@ def typed_tables(db: Database) -> dict[str, DataFrame]:
     """The eighteen typed tables: scalar parents without repeats, and the child tables."""
     out = {}
     for t in schema.TABLE_NAMES:
-        out[t] = db.table(t).select(*[f.name for f in schema.scalar_schema(t).fields]).dropDuplicates()
+        out[t] = db.distinct(t, *[f.name for f in schema.scalar_schema(t).fields])
     for name, build in CHILD_BUILDERS.items():
         out[name] = build(db)
     return out
@@ -76,6 +76,30 @@ def load_typed_tables(spark: SparkSession, root, out: str | None = None) -> Data
     return _counts(spark, written, "table_name")
 
 
+def write_deduplicated_tables(spark: SparkSession, root, out: str | None = None) -> DataFrame:
+    """Write the twelve stored tables without exact repeated rows, list columns kept.
+
+    Reports over this copy (see :func:`deduplicated_database`) skip the de-duplicating
+    shuffle of the largest tables.  Written into a new version folder committed last;
+    returns (table_name, row_count) read from the written files.
+    """
+    db = as_database(spark, root)
+    base = out or work_dir(spark, "deduplicated_tables")
+    version = versioned.next_version_path(spark, base)
+    written = write_all({t: db.distinct(t) for t in schema.TABLE_NAMES}, version)
+    versioned.commit(spark, version)
+    return _counts(spark, written, "table_name")
+
+
+def deduplicated_database(spark: SparkSession, out: str) -> Database:
+    """The newest committed de-duplicated copy under ``out``, marked as free of repeats."""
+    latest = versioned.latest_path(spark, out)
+    if latest is None:
+        raise FileNotFoundError(f"no committed table copy under {out}")
+    tables = {t: spark.read.parquet(f"{latest}/{t}") for t in schema.TABLE_NAMES}
+    return Database(spark, latest, tables, deduplicated=True)
+
+
 def read_typed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A table of the newest committed typed database under ``out``."""
     latest = versioned.latest_path(spark, out)

@@ -143,8 +143,7 @@ def top_grade_contacts(spark: SparkSession, root) -> DataFrame:
     """
     db = as_database(spark, root)
     top = (
-        db.table("interview").select("interview_id", "application_id", "grade")
-        .where(is_top_grade("grade")).dropDuplicates()
+        db.distinct("interview", "interview_id", "application_id", "grade").where(is_top_grade("grade"))
     )
     apps = db.table("job_application").select("application_id", "person_id")
     person = db.table("person").select("person_id", "name", "email", trimmed_list("phone_numbers").alias("phones"))

@@ -24,8 +24,8 @@ def application_totals(db: Database, scale: str = "fine") -> DataFrame:
     application reaches the join as one row.
     """
     iv = (
-        db.table("interview").select("interview_id", "application_id", "grade")
-        .where(F.col("application_id").isNotNull()).dropDuplicates()
+        db.distinct("interview", "interview_id", "application_id", "grade")
+        .where(F.col("application_id").isNotNull())
         .withColumn("score", SCALES[scale]("grade"))
     )
     per_app = iv.groupBy("application_id").agg(*pool_columns())

@@ -42,8 +42,8 @@ def early_interviews(iv: DataFrame, k: int) -> DataFrame:
 def application_features(spark: SparkSession, root, early: int = 2, min_avg=70, min_rounds: int = 5) -> DataFrame:
     db = as_database(spark, root)
     iv = (
-        db.table("interview").select("interview_id", "application_id", "grade", "date_time")
-        .where(F.col("application_id").isNotNull()).dropDuplicates()
+        db.distinct("interview", "interview_id", "application_id", "grade", "date_time")
+        .where(F.col("application_id").isNotNull())
     )
     scored = iv.withColumn("score", fine_score("grade")).withColumn("top", is_top_grade("grade").cast("int"))
     first = early_interviews(scored, early).groupBy("application_id").agg(

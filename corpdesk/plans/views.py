@@ -49,8 +49,7 @@ def passed_rounds(spark: SparkSession, root) -> DataFrame:
     """View2: interviews graded A or A+ (ignoring case and accents) per existing application."""
     db = as_database(spark, root)
     top = (
-        db.table("interview").select("interview_id", "application_id", "grade")
-        .where(is_top_grade("grade")).dropDuplicates()
+        db.distinct("interview", "interview_id", "application_id", "grade").where(is_top_grade("grade"))
     )
     per_app = top.groupBy("application_id").agg(F.count("*").alias("passed_rounds"))
     return per_app.join(db.table("job_application").select("application_id").distinct(), "application_id", "left_semi")

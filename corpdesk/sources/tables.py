@@ -16,10 +16,14 @@ from corpdesk import schema
 class Database:
     """The twelve stored tables under one folder, as ``<root>/<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None,
+                 deduplicated: bool = False):
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        # True when the stored tables are known to hold no exact repeated rows, as the
+        # copies written by the de-duplicating load are; distinct() then needs no shuffle.
+        self.deduplicated = deduplicated
 
     def path(self, name: str) -> str:
         return f"{self.root}/{schema.canonical_name(name)}.parquet"
@@ -32,17 +36,21 @@ class Database:
         return self._tables[key]
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
-        """Rows with exact repeats removed, optionally after projecting to ``columns``."""
+        """Rows with exact repeats removed, optionally after projecting to ``columns``.
+
+        ``columns`` must include the table's key, so that projected rows are still one
+        per stored row once repeats are gone.
+        """
         df = self.table(name)
         if columns:
             df = df.select(*columns)
-        return df.dropDuplicates()
+        return df if self.deduplicated else df.dropDuplicates()
 
     def with_table(self, name: str, df: DataFrame) -> "Database":
         """A copy of this database in which ``name`` is replaced by ``df``."""
         tables = dict(self._tables)
         tables[schema.canonical_name(name)] = conform(df, schema.canonical_name(name))
-        return Database(self.spark, self.root, tables)
+        return Database(self.spark, self.root, tables, self.deduplicated)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
