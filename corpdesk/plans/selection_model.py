@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corpdesk.functions.grades import fine_score, is_top_grade
 from corpdesk.plans import selection
+from corpdesk.session import checkpoint_dir
 from corpdesk.sources.tables import as_database
 
 FEATURES = ["early_interviews", "early_scored", "early_mean", "early_min", "early_max", "early_top", "early_span_days"]
@@ -65,9 +66,11 @@ def application_features(spark: SparkSession, root, early: int = 2, min_avg=70,
 
 def selection_outcome_model(spark: SparkSession, root, early: int = 2, test_share: int = 30) -> DataFrame:
     """Per application: its split, early features, predicted probability of selection, prediction and outcome."""
+    checkpoint_dir(spark)
+    # One row per application, used for fitting and for scoring: computed once.
     feats = application_features(spark, root, early).withColumn(
         "split", F.when(F.pmod(F.xxhash64("application_id"), F.lit(100)) < test_share, "test").otherwise("train")
-    )
+    ).checkpoint(eager=True)
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats).withColumn(
         "label", F.col("selected").cast("double")
     )
