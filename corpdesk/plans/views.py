@@ -30,8 +30,12 @@ def salary_stats(db: Database) -> DataFrame:
 
 
 def mean_amount(scale: int, precision: int) -> F.Column:
-    """Exact mean of the amounts, rounded half up once to ``scale`` places."""
-    mean = F.try_divide(F.col("amount_sum").cast(T.DecimalType(30, 2)), F.col("amount_n"))
+    """Mean of the amounts rounded half up once to ``scale`` places.
+
+    A decimal(20,2) sum over a count divides to 20 decimal places, so the single rounding
+    is exact for any realistic number of payments.
+    """
+    mean = F.try_divide(F.col("amount_sum"), F.col("amount_n"))
     return F.round(mean, scale).cast(T.DecimalType(precision, scale))
 
 
