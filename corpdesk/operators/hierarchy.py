@@ -124,7 +124,12 @@ def _descendants(forest: DataFrame) -> DataFrame:
     nodes = _cut(forest.join(kids, "employee_id", "left").select(
         "employee_id", F.col("parent").alias("anc"), F.coalesce("_kids", F.lit(0)).cast("bigint").alias("below")
     ))
+    # In a forest of n nodes every ancestor pointer is null after log2(n) + 1 rounds.
+    rounds_left = nodes.count().bit_length() + 1
     while nodes.where(F.col("anc").isNotNull()).limit(1).count() > 0:
+        if rounds_left == 0:
+            raise RuntimeError("the supervision forest still has a cycle")
+        rounds_left -= 1
         sums = nodes.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("employee_id")).agg(
             F.sum("below").alias("_add")
         )
