@@ -70,9 +70,9 @@ def load_typed_tables(spark: SparkSession, root, out: str | None = None) -> Data
     """
     db = as_database(spark, root)
     base = out or work_dir(spark, "typed_database")
-    version = versioned.next_version_path(spark, base)
+    vid, version = versioned.new_version(base)
     written = write_all(typed_tables(db), version)
-    versioned.commit(spark, version)
+    versioned.commit(spark, base, vid)
     return _counts(spark, written, "table_name")
 
 
@@ -85,9 +85,9 @@ def write_deduplicated_tables(spark: SparkSession, root, out: str | None = None)
     """
     db = as_database(spark, root)
     base = out or work_dir(spark, "deduplicated_tables")
-    version = versioned.next_version_path(spark, base)
+    vid, version = versioned.new_version(base)
     written = write_all({t: db.distinct(t) for t in schema.TABLE_NAMES}, version)
-    versioned.commit(spark, version)
+    versioned.commit(spark, base, vid)
     return _counts(spark, written, "table_name")
 
 
@@ -118,7 +118,7 @@ def run_script_reports(spark: SparkSession, root, out: str | None = None) -> Dat
     base = out or work_dir(spark, "script_reports")
     load_typed_tables(spark, db, f"{base}/typed")
     define_views(spark, db)
-    version = versioned.next_version_path(spark, f"{base}/reports")
+    vid, version = versioned.new_version(f"{base}/reports")
     written = write_all({name: report(spark, db) for name, report in REPORTS.items()}, version)
-    versioned.commit(spark, version)
+    versioned.commit(spark, f"{base}/reports", vid)
     return _counts(spark, written, "report")

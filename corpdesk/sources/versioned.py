@@ -1,51 +1,44 @@
-"""Versioned output folders: ``<root>/v=<n>/...`` plus a commit marker per version.
+"""Versioned output folders: ``<root>/v=<id>/...`` plus a commit record per finished version.
 
-A run writes everything into a new version and commits it last, so readers always see
-the newest complete version and a failed run leaves the earlier ones readable.
+A run writes everything into a new version and appends its id to ``<root>/_commits``
+last, so readers always see the newest complete version and a failed run leaves the
+earlier ones readable.  Commit records are written and read with Spark itself, so the
+same code works on any file system Spark can reach.
 """
 
 from __future__ import annotations
 
-import re
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-VERSION = re.compile(r"v=(\d+)$")
-COMMITTED = "_COMMITTED"
+COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def new_version(root: str) -> tuple[str, str]:
+    """A fresh version id (ordered by creation time) and its folder under ``root``."""
+    vid = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return vid, f"{root.rstrip('/')}/v={vid}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        m = VERSION.search(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/" + COMMITTED)):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
+def commit(spark: SparkSession, root: str, vid: str) -> None:
+    """Record ``vid`` as complete; call only after every part of the version is written."""
+    spark.createDataFrame([(vid,)], "version string").coalesce(1).write.mode("append").json(
+        f"{root.rstrip('/')}/{COMMITS}"
+    )
 
-def next_version_path(spark: SparkSession, root: str) -> str:
-    """A fresh version folder above every version present, committed or not."""
-    fs, p = _fs(spark, root)
-    taken = []
-    if fs.exists(p):
-        taken = [int(m.group(1)) for st in fs.listStatus(p) if (m := VERSION.search(st.getPath().getName()))]
-    return f"{root.rstrip('/')}/v={max(taken, default=0) + 1:06d}"
 
-
-def commit(spark: SparkSession, version_path: str) -> None:
-    fs, p = _fs(spark, version_path + "/" + COMMITTED)
-    fs.create(p, True).close()
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Ids of the complete versions under ``root``, oldest first."""
+    try:
+        rows = spark.read.schema("version string").json(f"{root.rstrip('/')}/{COMMITS}").collect()
+    except AnalysisException:
+        return []
+    return sorted({r.version for r in rows})
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
     vs = committed_versions(spark, root)
-    return f"{root.rstrip('/')}/v={vs[-1]:06d}" if vs else None
+    return f"{root.rstrip('/')}/v={vs[-1]}" if vs else None

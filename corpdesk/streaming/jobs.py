@@ -8,8 +8,7 @@ keys and is idempotent when Spark replays a micro-batch after a failure.
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,26 +18,16 @@ from corpdesk.functions.grades import fine_score
 from corpdesk.plans.selection import passes
 from corpdesk.plans.views import MONEY_SUM, mean_amount
 
-VERSION = re.compile(r"v=(\d+)$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+COMMITS = "_commits"
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a keyed table, oldest first."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    """Committed versions (micro-batch ids) of a keyed table, oldest first."""
+    try:
+        rows = spark.read.schema("version bigint").json(f"{path.rstrip('/')}/{COMMITS}").collect()
+    except AnalysisException:
         return []
-    out = []
-    for st in fs.listStatus(p):
-        m = VERSION.search(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return sorted({r.version for r in rows})
 
 
 def read_latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
@@ -46,14 +35,15 @@ def read_latest(spark: SparkSession, path: str, below: int | None = None) -> Dat
     vs = [v for v in versions(spark, path) if below is None or v < below]
     if not vs:
         return None
-    return spark.read.parquet(f"{path}/v={vs[-1]:012d}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v={vs[-1]:012d}")
 
 
 class KeyedTableSink:
     """``foreachBatch`` sink that replaces rows by key in a versioned Parquet table.
 
-    Batch ``b`` is merged into the newest version below ``b`` and written as version
-    ``b``; replaying a batch rewrites the same version with the same rows.
+    Batch ``b`` is merged into the newest committed version below ``b``, written as
+    version ``b`` and then recorded in the commit log; replaying a batch rewrites the
+    same version with the same rows.
     """
 
     def __init__(self, path: str, key: list[str]):
@@ -68,6 +58,9 @@ class KeyedTableSink:
         else:
             merged = current.join(batch.select(*self.key), self.key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+        spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("append").json(
+            f"{self.path}/{COMMITS}"
+        )
 
 
 def _trigger(writer, every: str | None):
