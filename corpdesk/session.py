@@ -70,7 +70,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     The setting is read from the session.  Only a local-mode session without the
     setting gets a fresh private folder, since there every task runs on one machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints into the server's configured folder.
+        return spark.conf.get("spark.checkpoint.dir", "")
     current = sc.getCheckpointDir()
     if current:
         return current
