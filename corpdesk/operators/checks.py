@@ -201,8 +201,61 @@ def check_domain(spark: SparkSession, root) -> DataFrame:
     return check_domain_of(as_database(spark, root))
 
 
+def _rule_rows(df: DataFrame, rules: list[tuple[str, str, str, Column, Column, Column]]) -> DataFrame:
+    """Every violation of each row of ``df`` under ``rules``, from a single pass.
+
+    ``rules`` holds (table_name, rule, column_name, condition, row_key, value).  Not-null
+    rows carry the row's position so that two missing values of one row stay two rows;
+    other rules are de-duplicated later.
+    """
+    hits = [
+        F.when(cond, F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                              F.lit(col).alias("column_name"), key.cast("string").alias("row_key"),
+                              value.cast("string").alias("value")))
+        for table, rule, col, cond, key, value in rules
+    ]
+    found = df.select(F.monotonically_increasing_id().alias("_row"),
+                      F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
+    return found.select(
+        "h.table_name", "h.rule", "h.column_name", "h.row_key", "h.value",
+        F.when(F.col("h.rule") == "not_null", F.col("_row")).alias("_row"),
+    )
+
+
+def row_level_violations(db: Database) -> DataFrame:
+    """Not-null and text-length violations, each table and list column read once."""
+    frames = []
+    for table, key in schema.KEYS.items():
+        rk = row_key(*key)
+        rules = [(table, "not_null", f"{table}.{c}", F.col(c).isNull(), rk, F.col(c)) for c in key]
+        rules += [(table, "domain", f"{table}.{c}", F.char_length(c) > n, rk, F.col(c))
+                  for c, n in schema.TEXT_LENGTHS.get(table, {}).items()]
+        frames.append(_rule_rows(db.table(table), rules))
+    el = child_elements(db)
+    none = F.lit(None).cast("string")
+    frames.append(_rule_rows(el["phone"], [
+        ("phone", "not_null", "phone.phone_number", F.col("phone_number").isNull() | (F.col("phone_number") == ""),
+         row_key("person_id"), none),
+        ("phone", "domain", "phone.phone_number", F.char_length("raw") > schema.TEXT_LENGTHS["phone"]["phone_number"],
+         row_key("person_id", "phone_number"), F.col("raw")),
+    ]))
+    children = [("employee_department", "department_id", "employee_id"), ("interview_panel", "employee_id", "interview_id"),
+                ("product_part", "part_id", "product_id")]
+    for child, col, parent_key in children:
+        frames.append(_rule_rows(el[child], [
+            (child, "not_null", f"{child}.{col}", F.col(col).isNull(), row_key(parent_key), none)]))
+    frames.append(_rule_rows(el["vendor_part"], [
+        ("vendor_part", "not_null", "vendor_part.vendor_id", F.col("vendor_id").isNull(), row_key("part_id"), none),
+        ("vendor", "domain", "vendor.vendor_name",
+         F.char_length("vendor_name") > schema.TEXT_LENGTHS["vendor"]["vendor_name"], row_key("vendor_id"),
+         F.col("vendor_name")),
+    ]))
+    return _union(frames).dropDuplicates().drop("_row")
+
+
 def all_violations(db: Database) -> DataFrame:
-    return _union([check_not_null_of(db), check_unique_of(db), check_foreign_key_of(db), check_domain_of(db)])
+    """Every violation of every rule; row-level rules share one pass per table."""
+    return _union([row_level_violations(db), check_unique_of(db), check_foreign_key_of(db)])
 
 
 def integrity_audit(spark: SparkSession, root, out: str | None = None) -> DataFrame:
