@@ -43,24 +43,33 @@ class KeyedTableSink:
 
     Batch ``b`` is merged into the newest committed version below ``b``, written as
     version ``b`` and then recorded in the commit log; replaying a batch rewrites the
-    same version with the same rows.
+    same version with the same rows.  The log is read once when the query starts and
+    then tracked in memory for the life of the query.
     """
 
     def __init__(self, path: str, key: list[str]):
         self.path = path.rstrip("/")
         self.key = key
+        self._committed: list[int] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_latest(spark, self.path, below=batch_id)
-        if current is None:
+        if self._committed is None:
+            self._committed = versions(spark, self.path)
+        below = [v for v in self._committed if v < batch_id]
+        # The batch is read twice (its keys and its rows), so it is computed once.
+        batch = batch.persist()
+        if not below:
             merged = batch
         else:
+            current = spark.read.parquet(f"{self.path}/v={below[-1]:012d}")
             merged = current.join(batch.select(*self.key), self.key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
+        batch.unpersist()
         spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("append").json(
             f"{self.path}/{COMMITS}"
         )
+        self._committed = sorted(set(self._committed) | {batch_id})
 
 
 def _trigger(writer, every: str | None):
