@@ -32,8 +32,8 @@ class Join:
 
     ``tokens`` minwise tokens sum up a set; clusters are built from pairs that agree in a share of
     ``similar - margin`` of them, over three standard deviations below the threshold.
-    Nodes of more than ``leaf`` sets branch by ``branches`` tokens, at most ``depth`` times;
-    what is still larger then holds sets alike in every chosen token, and is compared in blocks.
+    Nodes of more than ``leaf`` sets branch by ``branches`` tokens, at most ``depth`` times and
+    as long as that parts them; larger ones that stay together are compared in blocks.
     """
 
     words: int = 5
@@ -203,21 +203,24 @@ def near_duplicate_documents(docs: DataFrame, key: str = "doc_id", text: str = "
             for child in children.T:
                 yield frame.assign(node=child)
 
+    # What grows with the documents is merged with them, never broadcast.
     seeds = with_sizes(classes.select("id", "tokens").mapInPandas(planted, "node long, id long"), "node")
-    nodes = written(seeds.join(classes.select("id", "tokens"), "id").select("node", "id", "tokens", "group_size"), "nodes-0")
+    rooted = seeds.hint("merge").join(classes.select("id", "tokens"), "id")
+    nodes = written(rooted.select("node", "id", "tokens", "group_size", F.lit(1 << 62).alias("parent_size")), "nodes-0")
     found = None
     for level in range(join.depth + 1):
-        last = level == join.depth
-        ready = nodes if last else nodes.where(F.col("group_size") <= join.leaf)
-        pairs = written(_each_task(deal(ready, "node", "id", join.leaf).select("task", "id", "tokens"), lambda g: cluster(g, join)), f"alike-{level}")
+        # A node that keeps over half of its parent's sets holds copies, which no token tells apart.
+        done = F.lit(level == join.depth) | (F.col("group_size") <= join.leaf) | (F.col("group_size") * 2 > F.col("parent_size"))
+        ready = deal(nodes.where(done), "node", "id", join.leaf).select("task", "id", "tokens")
+        pairs = written(_each_task(ready, lambda group: cluster(group, join)), f"alike-{level}")
         found = pairs if found is None else found.unionByName(pairs)
-        large = nodes.where(F.col("group_size") > join.leaf).select("node", "id", "tokens")
-        if last or large.isEmpty():
+        large = nodes.where(~done).select("node", "id", "tokens", F.col("group_size").alias("parent_size"))
+        if large.isEmpty():
             break
         nodes = written(with_sizes(large.mapInPandas(branched, large.schema), "node"), f"nodes-{level + 1}")
 
     clusters = connected_components(found, "id", "root").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    clustered = written(with_sizes(plain.where("text <> ''").join(clusters, "id"), "cluster"), "clusters")
+    clustered = written(with_sizes(plain.where("text <> ''").join(clusters.hint("merge"), "id"), "cluster"), "clusters")
     known = Memo(xxhash.xxh3_64_intdigest)
     ready = deal(clustered, "cluster", "id", join.leaf // 2).select("task", "id", "text")
     links = _each_task(ready, lambda group: confirm(group, join, known, multipliers))
