@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpdesk import schema
+from corpdesk.functions.text import trimmed
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -26,7 +27,7 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 
 
 def coerce_column(raw: Column, dtype: T.DataType, required: bool, mode: str) -> Column:
-    t = F.trim(raw)
+    t = trimmed(raw)
     is_null_word = F.upper(t) == F.lit("NULL")
     blank = t == F.lit("")
     if required:
@@ -72,8 +73,8 @@ def coercion_failures(raw: DataFrame, table: str, mode: str = "insert") -> DataF
     stacked = F.explode(F.array(*[
         F.struct(F.lit(f"{name}.{f.name}").alias("column_name"), F.col(f"_raw_{f.name}").alias("value"),
                  (F.col(f"_typed_{f.name}").isNull() & F.col(f"_raw_{f.name}").isNotNull()
-                  & (F.upper(F.trim(F.col(f"_raw_{f.name}"))) != "NULL")
-                  & ((F.trim(F.col(f"_raw_{f.name}")) != "") | F.lit(f.name in schema.KEYS[name]))).alias("bad"))
+                  & (F.upper(trimmed(F.col(f"_raw_{f.name}"))) != "NULL")
+                  & ((trimmed(F.col(f"_raw_{f.name}")) != "") | F.lit(f.name in schema.KEYS[name]))).alias("bad"))
         for f in pairs
     ]))
     return both.select(stacked.alias("s")).where("s.bad").select("s.column_name", "s.value")

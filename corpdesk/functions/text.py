@@ -22,10 +22,15 @@ def text_equals(col, value: str) -> Column:
     return folded(col) == F.lit(value)
 
 
+def trimmed(col) -> Column:
+    """The text without white space around it: blanks, tabs and line breaks."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" \t\n\r\v\f"))
+
+
 def trimmed_list(col) -> Column:
     """Distinct elements trimmed of surrounding white space, empty and null elements dropped."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.array_distinct(F.filter(F.transform(c, lambda x: F.trim(x)), lambda x: x != F.lit("")))
+    return F.array_distinct(F.filter(F.transform(c, trimmed), lambda x: x != F.lit("")))
 
 
 def joined_sorted(arr: Column, sep: str = ",") -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdesk import schema
+from corpdesk.functions.text import trimmed
 from corpdesk.operators.children import (
     employee_department_rows_of,
     interview_panel_rows_of,
@@ -50,7 +51,7 @@ def child_elements(db: Database) -> dict[str, DataFrame]:
     """Raw child elements (repeats and nulls kept) of distinct parent rows, with the parent key."""
     phone = _distinct_parent(db, "person").select(
         "person_id", F.explode("phone_numbers").alias("raw")
-    ).select("person_id", "raw", F.trim("raw").alias("phone_number"))
+    ).select("person_id", "raw", trimmed("raw").alias("phone_number"))
     dept = _distinct_parent(db, "employee").select(
         "employee_id", F.explode("departments.department_id").alias("department_id")
     )

@@ -1,9 +1,9 @@
 """Grouping person rows that describe the same human.
 
-Each blocking key (normalised email, name with postcode, name with phone digits) links
-every person carrying it to the smallest person id with that key: one edge per person
-and key, never all pairs of a block.  Clusters are the connected components of those
-edges, found by min-label propagation with each round checkpointed.
+Two rows belong together if two pieces of evidence agree: the name, and an email address, a
+phone number or a postcode.  Names agree regardless of case and accents, and next to an email or phone
+also if they sound alike.  Each agreeing pair of values links every person who has it to the
+smallest person id with it: one edge per person and key, never all pairs of a block.
 """
 
 from __future__ import annotations
@@ -13,33 +13,42 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpdesk.session import checkpoint_dir
+from corpdesk.functions.text import trimmed
+from corpdesk.operators.components import connected_components
 from corpdesk.sources.tables import as_database
 
+# Accented lower-case letters and the letters they are compared as.
+ACCENTED, PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
 
-def _name_key(col: str) -> Column:
-    return F.lower(F.regexp_replace(F.trim(F.col(col)), r"\s+", " "))
+
+def _name_key(name: Column) -> Column:
+    """The name in plain lower-case letters, with single blanks."""
+    return F.translate(F.lower(F.regexp_replace(trimmed(name), r"\s+", " ")), ACCENTED, PLAIN)
+
+
+def _sound_key(name: Column) -> Column:
+    """How each word of a plain name sounds, so that small differences in spelling agree."""
+    return F.array_join(F.transform(F.split(name, " "), F.soundex), " ")
 
 
 def blocking_keys(person: DataFrame) -> DataFrame:
-    """(person_id, key): strong identifiers, each prefixed by its kind; weak or missing parts give none."""
-    email = F.lower(F.trim("email"))
-    name = _name_key("name")
-    zip5 = F.regexp_extract(F.col("zipcode"), r"^\s*([0-9]{5})", 1)
-    base = person.select("person_id", email.alias("email"), name.alias("name"), zip5.alias("zip5"), "phone_numbers")
-    by_email = base.where(F.col("email").contains("@")).select("person_id", F.concat(F.lit("e:"), "email").alias("key"))
-    by_zip = base.where((F.col("name") != "") & (F.col("zip5") != "")).select(
-        "person_id", F.concat(F.lit("z:"), "name", F.lit("|"), "zip5").alias("key")
-    )
-    phones = base.where(F.col("name") != "").select(
-        "person_id", "name", F.explode("phone_numbers").alias("phone")
-    ).select("person_id", "name", F.regexp_replace("phone", "[^0-9]", "").alias("digits")).where(
-        F.length("digits") >= 7
-    )
-    by_phone = phones.select(
-        "person_id", F.concat(F.lit("p:"), "name", F.lit("|"), F.substring(F.col("digits"), -7, 7)).alias("key")
+    """(person_id, key): pairs of agreeing values, each prefixed by its kind; missing parts give none.
+
+    Phone numbers count whole, without punctuation and a leading 1 of eleven digits.
+    Postcodes count whole, without the four-digit extension of a ZIP code.
+    """
+    postcode = F.regexp_replace(F.upper(trimmed("zipcode")), r"^([0-9]{5})-[0-9]{4}$", "$1")
+    base = person.select("person_id", _name_key(F.col("name")).alias("name"), F.lower(trimmed("email")).alias("email"),
+                         postcode.alias("postcode"), "phone_numbers").where("name <> ''")
+    sound = _sound_key(F.col("name"))
+    by_email = base.where(F.col("email").contains("@")).select("person_id", F.concat_ws("|", F.lit("e"), sound, "email").alias("key"))
+    by_postcode = base.where(F.col("postcode").rlike("[0-9]")).select(
+        "person_id", F.concat_ws("|", F.lit("z"), "name", "postcode").alias("key")
     )
-    return reduce(DataFrame.unionByName, [by_email, by_zip, by_phone]).dropDuplicates()
+    digits = F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^1([0-9]{10})$", "$1")
+    phones = base.select("person_id", sound.alias("sound"), F.explode("phone_numbers").alias("phone")).withColumn("digits", digits)
+    by_phone = phones.where("digits <> ''").select("person_id", F.concat_ws("|", F.lit("p"), "sound", "digits").alias("key"))
+    return reduce(DataFrame.unionByName, [by_email, by_postcode, by_phone]).dropDuplicates()
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
@@ -48,33 +57,12 @@ def star_edges(keys: DataFrame) -> DataFrame:
     return keys.join(anchors, "key").where(F.col("person_id") != F.col("anchor")).select("person_id", "anchor").dropDuplicates()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(person_id, cluster_id): the smallest id reachable over ``edges``, by label propagation."""
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select(F.col("person_id").alias("a"), F.col("anchor").alias("b")).unionByName(
-        edges.select(F.col("anchor").alias("a"), F.col("person_id").alias("b"))
-    ).checkpoint(eager=True)
-    labels = nodes.select("person_id", F.col("person_id").alias("cluster_id")).checkpoint(eager=True)
-    while True:
-        offers = both.join(labels.withColumnRenamed("person_id", "b"), "b").groupBy(
-            F.col("a").alias("person_id")
-        ).agg(F.min("cluster_id").alias("_offer"))
-        new = labels.join(offers, "person_id", "left").select(
-            "person_id", F.least("cluster_id", F.coalesce("_offer", "cluster_id")).alias("cluster_id")
-        ).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("cluster_id", "_old"), "person_id").where(
-            F.col("cluster_id") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-
-
 def person_duplicate_resolution(spark: SparkSession, root) -> DataFrame:
     """(person_id, cluster_id, cluster_size) for every person; cluster_id is the cluster's smallest id."""
     person = as_database(spark, root).table("person")
-    nodes = person.select("person_id").distinct()
-    clusters = connected_components(nodes, star_edges(blocking_keys(person)))
+    found = connected_components(star_edges(blocking_keys(person)), "person_id", "anchor")
+    clusters = person.select("person_id").distinct().join(found, F.col("person_id") == F.col("node"), "left").select(
+        "person_id", F.coalesce("component", "person_id").alias("cluster_id")
+    )
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return clusters.join(sizes, "cluster_id").select("person_id", "cluster_id", "cluster_size")

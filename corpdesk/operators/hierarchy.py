@@ -94,14 +94,14 @@ def _cycle_nodes(edges: DataFrame, state: DataFrame, unresolved: int) -> DataFra
     steps = bound.agg(F.min("dist")).first()[0]
     while steps < unresolved:
         look = bound.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr"))
-        bound = _cut(bound.join(look, "ptr").select("employee_id", F.col("_ptr").alias("ptr"), F.col("dist") * 2))
+        bound = _cut(bound.join(look, "ptr").select("employee_id", F.col("_ptr").alias("ptr"), (F.col("dist") * 2).alias("dist")))
         steps *= 2
     on_cycle = bound.select(F.col("ptr").alias("employee_id")).distinct()
     ring = _cut(on_cycle.join(edges, "employee_id").select(
-        "employee_id", F.col("parent").alias("ptr"), F.least("employee_id", "parent").alias("cycle_id")
+        "employee_id", F.col("parent").alias("ptr"), F.col("employee_id").alias("cycle_id")
     ))
     longest = ring.count()
-    covered = 2
+    covered = 1
     while covered < longest:
         look = ring.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("cycle_id").alias("_m"))
         ring = _cut(ring.join(look, "ptr").select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpdesk.session import work_dir
+
 
 def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str, chunks: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per ``key`` in ``order``, null while every term so far is null.
@@ -12,11 +14,14 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
     A plain window would sort each key's rows in one task.  Here rows are range
     partitioned on (key, order...), so a hot key is spread over several chunks; each
     chunk sums locally, and a small table of per-chunk totals supplies the offset of
-    all earlier chunks of the same key.
+    all earlier chunks of the same key.  The partitioned rows are written once to the shared work
+    folder: partitioning them again could place the chunks' limits elsewhere.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id())
+    path = work_dir(spark, "running-sum")
+    df.repartitionByRange(n, key, *order).withColumn("_chunk", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(local_w))
     totals = local.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_total"))

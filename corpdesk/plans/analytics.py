@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpdesk.functions.dates import month_start
 from corpdesk.functions.grades import coarse_score, fine_score, numeric_score
-from corpdesk.functions.text import folded
+from corpdesk.functions.text import folded, trimmed
 from corpdesk.operators.children import employee_department_rows_of, vendor_rows_of
 from corpdesk.operators.windows import running_sum, top_k_per_group
 from corpdesk.plans import selection
@@ -43,13 +43,16 @@ def sales_rollup(spark: SparkSession, root) -> DataFrame:
         F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")
     )
     products = db.table("product").select("product_id", "product_type", folded("product_type").alias("type_key"))
-    typed = per_product_year.join(products, "product_id")
+    typed = per_product_year.join(products, "product_id").withColumn("_lines", F.lit(1))
+    # One row without lines gives the grand total something to stand on when nothing was sold.
+    typed = typed.unionByName(spark.range(1).select(F.lit(0).alias("_lines")), allowMissingColumns=True)
     labelled = typed.withColumn("label", F.min("product_type").over(Window.partitionBy("type_key")))
     rolled = labelled.rollup("label", "sale_year").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.grouping_id().alias("_gid"),
-    )
+        F.sum("_lines").alias("_lines"),
+    ).where("_lines > 0 or _gid = 3")
     level = F.when(F.col("_gid") == 3, 2).otherwise(F.col("_gid")).cast("int")
     return rolled.select(
         level.alias("level"), F.col("label").alias("product_type"), F.col("sale_year").cast("int"), "units", "revenue"
@@ -197,7 +200,7 @@ def sale_total_reconciliation(spark: SparkSession, root) -> DataFrame:
 def person_email_match(spark: SparkSession, root) -> DataFrame:
     """Persons sharing an email once case and surrounding blanks are ignored."""
     db = as_database(spark, root)
-    keyed = db.table("person").select("person_id", F.lower(F.trim("email")).alias("email_key")).where(
+    keyed = db.table("person").select("person_id", F.lower(trimmed("email")).alias("email_key")).where(
         F.col("email_key").isNotNull() & (F.col("email_key") != "")
     )
     sizes = keyed.groupBy("email_key").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
@@ -263,8 +266,6 @@ def dedup_sale_lines(spark: SparkSession, root) -> DataFrame:
     return as_database(spark, root).distinct("sale_product")
 
 
-
-
 def salary_outliers(spark: SparkSession, root, factor: float = 10.0, accuracy: int = 10000) -> DataFrame:
     """Payments above ``factor`` times their employee's median positive payment.
 
@@ -275,9 +276,9 @@ def salary_outliers(spark: SparkSession, root, factor: float = 10.0, accuracy: i
     db = as_database(spark, root)
     pay = db.distinct("employee_salary").where(F.col("employee_id").isNotNull() & (F.col("amount") > 0))
     medians = pay.groupBy("employee_id").agg(
-        F.percentile_approx("amount", 0.5, accuracy).alias("employee_median"), F.count("*").alias("payments")
+        F.percentile_approx("amount", 0.5, accuracy).alias("employee_median")
     )
-    return pay.join(medians.where(F.col("payments") >= 3), "employee_id").where(
+    return pay.join(medians, "employee_id").where(
         F.col("amount") > F.col("employee_median") * F.lit(factor)
     ).select(
         "transaction_number", "employee_id", "pay_date", "amount", "employee_median",
@@ -333,7 +334,7 @@ def headcount_by_month(spark: SparkSession, root) -> DataFrame:
     ).groupBy("department_id", "month").agg(F.sum("d").alias("delta"))
     last = rows.agg(F.trunc(F.greatest(F.max("start_date"), F.max("end_date")), "month")).scalar()
     span = events.groupBy("department_id").agg(F.min("month").alias("first"))
-    grid = span.select("department_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
+    grid = span.where(F.col("first") <= last).select("department_id", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month"))
     w = Window.partitionBy("department_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return grid.join(events, ["department_id", "month"], "left").select(
         "department_id", "month", F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint").alias("headcount")

@@ -20,7 +20,7 @@ def table_inventory(spark: SparkSession, root) -> DataFrame:
     """
     db = as_database(spark, root)
     counts = [
-        db.table(t).select(F.lit(t).alias("table_name")).groupBy("table_name").agg(F.count("*").alias("row_count"))
+        db.table(t).agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
         for t in schema.TABLE_NAMES
     ]
     return reduce(DataFrame.unionByName, counts)

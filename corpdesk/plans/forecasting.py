@@ -1,7 +1,7 @@
 """Demand forecast: units per product type group and month, projected a few months ahead.
 
 Sale lines are reduced per (product, month), then per (type group, month).  Each type
-gets an additive model fitted on its last ``window`` months, missing months counting
+gets an additive model fitted on all months since the first sale, missing months counting
 as zero: a least-squares linear trend from five grouped sums, plus a calendar-month
 seasonal index from the mean residual.  Everything runs as grouped aggregates and
 joins; the month grid of a type is one exploded sequence per type, not a cross join.
@@ -42,7 +42,7 @@ def _months(start, count: int, col: str):
     return F.posexplode(F.sequence(start, F.add_months(start, count - 1), F.expr("interval 1 month"))).alias("t", col)
 
 
-def demand_forecast(spark: SparkSession, root, horizon: int = 3, window: int = 36) -> DataFrame:
+def demand_forecast(spark: SparkSession, root, horizon: int = 3) -> DataFrame:
     """Forecast units per product type group for the ``horizon`` months after the last sale month.
 
     The monthly table (types by months) is small and used several times, so it is
@@ -50,8 +50,12 @@ def demand_forecast(spark: SparkSession, root, horizon: int = 3, window: int = 3
     """
     checkpoint_dir(spark)
     monthly = monthly_units_by_type(spark, root).checkpoint(eager=True)
-    last = monthly.agg(F.max("month")).scalar()
-    first = F.add_months(last, -(window - 1))
+    first, last, window = monthly.agg(
+        F.min("month"), F.max("month"), (F.months_between(F.max("month"), F.min("month")) + 1).cast("int")
+    ).first()
+    if window is None:
+        return spark.createDataFrame([], "product_type string, month date, forecast_units double, fitted_months int")
+    first, last = F.lit(first), F.lit(last)
     types = monthly.select("group", "product_type").distinct()
     grid = types.select("group", _months(first, window, "month"))
     history = grid.join(monthly.select("group", "month", "units"), ["group", "month"], "left").select(

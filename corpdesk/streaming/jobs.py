@@ -105,27 +105,18 @@ def ingest_sale_lines(spark: SparkSession, landing: str, output: str, checkpoint
 
 
 def sales_by_site_day(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                      files_per_batch: int = 1, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+                      files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
     """Sales and revenue per site and sale day, kept up to date in a keyed table.
 
-    Without ``lateness`` the state holds one entry per (site, day), which the calendar
-    and the site catalogue bound, and a sale counts however late it arrives.  With a
-    lateness bound such as ``"62 days"``, the sale date becomes the event time under a
-    watermark: every sale within the bound counts, days older than the bound leave the
-    state, and a sale later than the bound is no longer guaranteed to count.
+    The state holds one entry per (site, day), which the calendar and the site catalogue
+    bound, so a sale counts however late it arrives.
     """
     sales = _source(spark, "sales_history", landing, files_per_batch).where(
         F.col("site_id").isNotNull() & F.col("sale_date").isNotNull()
     )
-    if lateness is None:
-        daily = sales.groupBy("site_id", F.col("sale_date").alias("day")).agg(
-            F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
-        )
-    else:
-        timed = sales.withColumn("event_time", F.col("sale_date").cast("timestamp")).withWatermark("event_time", lateness)
-        daily = timed.groupBy("site_id", "event_time").agg(
-            F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
-        ).select("site_id", F.to_date("event_time").alias("day"), "sales", "revenue")
+    daily = sales.groupBy("site_id", F.col("sale_date").alias("day")).agg(
+        F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
+    )
     return _keyed(daily, output, checkpoint, ["site_id", "day"], every)
 
 

@@ -34,16 +34,16 @@ def test_forecast_matches_least_squares_with_seasonal_index(spark, tmp_path):
         [(i, 1 + i % 2, u, Decimal("1.00")) for i, u in enumerate(units) if u > 0], schema.SCHEMAS["sale_product"]
     )
     db = Database(spark, str(tmp_path), {"product": products, "sales_history": sales, "sale_product": lines})
-    got = sorted((r.month, r.forecast_units, r.product_type) for r in demand_forecast(spark, db, horizon=3, window=24).collect())
-    y = np.array(units[-24:], dtype=float)
-    t = np.arange(24.0)
+    got = sorted((r.month, r.forecast_units, r.product_type) for r in demand_forecast(spark, db, horizon=3).collect())
+    y = np.array(units, dtype=float)
+    t = np.arange(float(months))
     slope, intercept = np.polyfit(t, y, 1)
     resid = y - (intercept + slope * t)
-    cal = np.array([_month(i).month for i in range(months - 24, months)])
+    cal = np.array([_month(i).month for i in range(months)])
     want = []
     for h in range(3):
         m = _month(months + h)
-        want.append(max(0.0, intercept + slope * (24 + h) + resid[cal == m.month].mean()))
+        want.append(max(0.0, intercept + slope * (months + h) + resid[cal == m.month].mean()))
     assert [g[2] for g in got] == ["CUP"] * 3
     assert [g[0] for g in got] == [dt.date(m.year, m.month, 1) for m in (_month(months + h) for h in range(3))]
     assert np.allclose([g[1] for g in got], want)
@@ -64,7 +64,7 @@ def test_selection_model_beats_majority_on_held_out_applications(spark):
 
 
 def test_duplicate_resolution_links_variants(spark, tmp_path):
-    # Person rows made up for the test: one human under three spellings, a shared phone, and strangers.
+    # Person rows made up for the test: humans under several spellings, and strangers who share an email or a name.
     rows = [
         (1, "Ann Lee", None, None, None, None, None, None, None, None, "02134", "ann@x.test", ["555-0101"]),
         (2, "  ANN   lee ", None, None, None, None, None, None, None, None, "02134-1111", None, None),
@@ -73,11 +73,17 @@ def test_duplicate_resolution_links_variants(spark, tmp_path):
         (5, "Bob Stone", None, None, None, None, None, None, None, None, "11111", None, ["617.555.0199"]),
         (6, "Cy Young", None, None, None, None, None, None, None, None, "N/A", "n/a", [""]),
         (7, None, None, None, None, None, None, None, None, None, None, None, None),
+        (8, "José Díaz", None, None, None, None, None, None, None, None, None, None, ["+1 415 555 0142"]),
+        (9, "Jose Diaz", None, None, None, None, None, None, None, None, None, None, ["4155550142"]),
+        (10, "Jose Dias", None, None, None, None, None, None, None, None, None, None, ["415-555-0142"]),
+        (11, "Jose Diaz", None, None, None, None, None, None, None, None, None, None, ["212-555-0142"]),
+        (12, "Eve Moss", None, None, None, None, None, None, None, None, None, "ann@x.test", None),
     ]
     person = spark.createDataFrame(rows, schema.SCHEMAS["person"])
     db = Database(spark, str(tmp_path), {"person": person})
     got = {r.person_id: (r.cluster_id, r.cluster_size) for r in person_duplicate_resolution(spark, db).collect()}
-    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1)}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2), 6: (6, 1), 7: (7, 1),
+                   8: (8, 3), 9: (8, 3), 10: (8, 3), 11: (11, 1), 12: (12, 1)}
 
 
 def test_salary_outliers_flags_inflated_payments(spark, tmp_path):
@@ -87,8 +93,8 @@ def test_salary_outliers_flags_inflated_payments(spark, tmp_path):
     # Payments made up for the test: one amount keyed a hundred times too large, one reversal.
     rows = [(i, 1, d, Decimal("3000.00")) for i in range(1, 8)] + [(8, 1, d, Decimal("300000.00")),
                                                                    (9, 1, d, Decimal("-3000.00")),
-                                                                   (10, 2, d, Decimal("50.00")), (11, 2, d, Decimal("55.00"))]
+                                                                   (10, 2, d, Decimal("100.00")), (11, 2, d, Decimal("10000.00"))]
     sal = spark.createDataFrame(rows, schema.SCHEMAS["employee_salary"])
     db = Database(spark, str(tmp_path), {"employee_salary": sal})
-    got = [(r.transaction_number, r.employee_median) for r in salary_outliers(spark, db).collect()]
-    assert got == [(8, Decimal("3000.00"))]
+    got = sorted((r.transaction_number, r.employee_median) for r in salary_outliers(spark, db).collect())
+    assert got == [(8, Decimal("3000.00")), (11, Decimal("100.00"))]

@@ -46,23 +46,16 @@ def _land_sales(spark, rows, landing):
     spark.createDataFrame(rows, schema.SCHEMAS["sales_history"]).coalesce(1).write.mode("append").parquet(landing)
 
 
-def test_site_sales_count_every_late_row_and_bound_state_with_a_lateness(spark, tmp_path):
+def test_site_sales_count_every_late_row(spark, tmp_path):
     # Sales made up for the test: the third file holds one row 100 days late and one 10 days late.
     files = [
         [(1, None, None, dt.date(2020, 1, 5), Decimal("10.00"), 7)],
         [(2, None, None, dt.date(2020, 6, 1), Decimal("20.00"), 7)],
         [(3, None, None, dt.date(2020, 2, 22), Decimal("1.00"), 7), (4, None, None, dt.date(2020, 5, 22), Decimal("2.00"), 7)],
     ]
-    results = {}
-    for mode, lateness in (("all", None), ("bounded", "30 days")):
-        landing = str(tmp_path / mode / "in")
-        out, ckpt = str(tmp_path / mode / "out"), str(tmp_path / mode / "ckpt")
-        for rows in files:
-            _land_sales(spark, rows, landing)
-        query = jobs.sales_by_site_day(spark, landing, out, ckpt, lateness=lateness)
-        query.awaitTermination()
-        results[mode] = {r.month.month: r.sales for r in jobs.monthly_from_daily(jobs.read_latest(spark, out)).collect()}
-        removed = sum(op.get("numRowsRemoved", 0) for p in query.recentProgress for op in p.get("stateOperators", []))
-        assert (removed > 0) == (lateness is not None)
-    assert results["all"] == {1: 1, 2: 1, 5: 1, 6: 1}
-    assert {m: n for m, n in results["bounded"].items() if m != 2} == {1: 1, 5: 1, 6: 1}
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in files:
+        _land_sales(spark, rows, landing)
+    jobs.sales_by_site_day(spark, landing, out, str(tmp_path / "ckpt")).awaitTermination()
+    got = {r.month.month: r.sales for r in jobs.monthly_from_daily(jobs.read_latest(spark, out)).collect()}
+    assert got == {1: 1, 2: 1, 5: 1, 6: 1}
