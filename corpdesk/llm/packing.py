@@ -7,14 +7,44 @@ texts go into a batch as its token budget holds at the bucket's length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
 import numpy as np
+import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpdesk.llm.byte_pairs import SPLIT, parse_ranks, read_file, words_apart
+from corpdesk.llm.common import Memo
+
 #: Counts above 256 are rounded up by less than one part in 128, so any table has at most a few thousand lengths.
 EXACT_BITS = 8
 
 
+@lru_cache(maxsize=2)
+def _word_lengths(ranks: bytes) -> tuple[Memo, Memo]:
+    """Token counts of words with and without the blank before them, kept for all tasks of a Python worker."""
+    encoding = tiktoken.Encoding("packing", pat_str=SPLIT.pattern, mergeable_ranks=parse_ranks(ranks), special_tokens={})
+    return (Memo(lambda word: len(encoding.encode_ordinary(f" {word}")), 1_000_000),
+            Memo(lambda word: len(encoding.encode_ordinary(word)), 100_000))
+
+
+def token_lengths(docs: DataFrame, ranks: str, text: str = "text", out: str = "n_tokens") -> DataFrame:
+    """All columns of ``docs`` and the number of BPE tokens of each whole text by a rank file; a null text has none."""
+    data = docs.sparkSession.sparkContext.broadcast(read_file(ranks))
+
+    @F.pandas_udf("long")
+    def count(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        inner, leading = _word_lengths(data.value)
+        for texts in series:
+            parts = (words_apart(t or "") for t in texts)
+            yield pd.Series([leading[first] + sum(map(inner.__getitem__, rest)) for first, rest in parts], dtype="int64")
+
+    return docs.withColumn(out, count(F.col(text)))
+
+
 def rounded_length(length: Column) -> Column:
     """The length itself up to 256, above that rounded up to a multiple of a power of two; at least 1."""
     n = F.greatest(length.cast("long"), F.lit(1))

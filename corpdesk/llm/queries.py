@@ -15,7 +15,7 @@ from corpdesk.llm.common import hash_fold, table
 from corpdesk.llm.language import identify_language
 from corpdesk.llm.near_duplicates import near_duplicate_documents
 from corpdesk.llm.nearest import nearest_neighbours
-from corpdesk.llm.packing import pack
+from corpdesk.llm.packing import pack, token_lengths
 from corpdesk.llm.quality import score_quality
 from corpdesk.llm.secrets import scan_versions
 from corpdesk.llm.token_counts import count_tokens
@@ -86,7 +86,7 @@ def packed_documents(docs: DataFrame) -> DataFrame:
     """Counts the tokens of each document once and packs them into batches; texts are left behind."""
     spark = docs.sparkSession
     path = work_dir(spark, "token-counts")
-    count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), window=1 << 20).select("doc_id", "n_tokens").write.parquet(path)
+    token_lengths(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select("doc_id", "n_tokens").write.parquet(path)
     return pack(spark.read.schema("doc_id long, n_tokens long").parquet(path))
 
 
