@@ -2,9 +2,9 @@
 
 Parquet tables enforce neither keys nor references, so each rule is a batch job that
 returns its violations as rows ``(table_name, rule, column_name, row_key, value)``.
-``row_key`` is the row's key values as text joined by ','.  Reference checks are anti
-joins against distinct parent keys, uniqueness checks are grouped counts; nothing is
-collected to the driver.
+``row_key`` is the row's key values as text joined by ','.  Rules on single rows share one
+pass per table, reference checks are anti joins of distinct references against parent
+keys, and uniqueness checks are grouped counts.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from corpdesk.operators.children import (
 from corpdesk.session import work_dir
 from corpdesk.sources.tables import Database, as_database
 
+
 def row_key(*cols) -> Column:
     """Key values as text joined by ','; a missing value leaves its place empty."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) if isinstance(c, str) else F.coalesce(c.cast("string"), F.lit(""))
@@ -66,26 +67,70 @@ def child_elements(db: Database) -> dict[str, DataFrame]:
     }
 
 
-def check_not_null_of(db: Database) -> DataFrame:
+def _element_rules(table: str, e: Column) -> list[tuple[str, str, str, Column, Column, Column]]:
+    """Rules for one element ``e`` of the table's list column, as (table, rule, column, condition, row_key, value)."""
+    parent, none = row_key(*schema.KEYS[table]), F.lit(None)
+    if table == "person":
+        number = trimmed(e)
+        # A number of blanks alone counts as missing.
+        return [("phone", "not_null", "phone_number", number.isNull() | (number == ""), parent, none),
+                ("phone", "domain", "phone_number", F.char_length(e) > schema.TEXT_LENGTHS["phone"]["phone_number"],
+                 row_key("person_id", number), e)]
+    if table == "component":
+        return [("vendor_part", "not_null", "vendor_id", e["vendor_id"].isNull(), parent, none),
+                ("vendor", "domain", "vendor_name",
+                 F.char_length(e["vendor_name"]) > schema.TEXT_LENGTHS["vendor"]["vendor_name"],
+                 row_key(e["vendor_id"]), e["vendor_name"])]
+    child, column, value = {
+        "employee": ("employee_department", "department_id", e["department_id"]),
+        "interview": ("interview_panel", "employee_id", e),
+        "product": ("product_part", "part_id", e["part_id"]),
+    }[table]
+    return [(child, "not_null", column, value.isNull(), parent, none)]
+
+
+def _any(rules, wanted: tuple[str, ...]) -> bool:
+    return any(rule in wanted for _, rule, *_ in rules)
+
+
+def _hits(rules, row: Column, wanted: tuple[str, ...]) -> Column:
+    """Array of the violated rules.  ``row`` tells equal not-null violations apart; others are reported once."""
+    return F.array(*[
+        F.when(cond, F.struct(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(f"{table}.{column}").alias("column_name"),
+            key.alias("row_key"), value.cast("string").alias("value"),
+            (row if rule == "not_null" else F.lit(None).cast("long")).alias("row"),
+        ))
+        for table, rule, column, cond, key, value in rules if rule in wanted
+    ])
+
+
+def row_level_violations(db: Database, wanted: tuple[str, ...] = ("not_null", "domain")) -> DataFrame:
+    """Not-null and text-length violations of all tables and their list elements, each table read once.
+
+    An element is told apart by its list and place in it, so copies of a parent row report it once.
+    """
     frames = []
     for table, key in schema.KEYS.items():
-        df = db.table(table)
-        for col in key:
-            frames.append(violations(df.where(F.col(col).isNull()), table, "not_null", f"{table}.{col}",
-                                     row_key(*key), F.col(col)))
-    el = child_elements(db)
-    missing = [
-        ("phone", "phone_number", "person_id", F.col("phone_number").isNull() | (F.col("phone_number") == "")),
-        ("employee_department", "department_id", "employee_id", F.col("department_id").isNull()),
-        ("interview_panel", "employee_id", "interview_id", F.col("employee_id").isNull()),
-        ("product_part", "part_id", "product_id", F.col("part_id").isNull()),
-        ("vendor_part", "vendor_id", "part_id", F.col("vendor_id").isNull()),
-    ]
-    # A missing value has no text, so the value column is null; blank numbers count as missing.
-    for child, col, parent_key, cond in missing:
-        frames.append(violations(el[child].where(cond), child, "not_null", f"{child}.{col}",
-                                 row_key(parent_key), F.lit(None)))
-    return _union(frames)
+        rk = row_key(*key)
+        rules = [(table, "not_null", c, F.col(c).isNull(), rk, F.col(c)) for c in key]
+        rules += [(table, "domain", c, F.char_length(c) > n, rk, F.col(c))
+                  for c, n in schema.TEXT_LENGTHS.get(table, {}).items()]
+        found = [_hits(rules, F.col("_row"), wanted)] if _any(rules, wanted) else []
+        elements = schema.LIST_COLUMNS.get(table)
+        if elements and _any(_element_rules(table, F.col(elements)), wanted):
+            of_elements = F.flatten(F.transform(elements, lambda e, i: _hits(
+                _element_rules(table, e), F.xxhash64(F.col(elements), i), wanted)))
+            found.append(F.coalesce(of_elements, F.array()))
+        if not found:
+            continue
+        rows = db.table(table).withColumn("_row", F.monotonically_increasing_id())
+        frames.append(rows.select(F.explode(F.filter(F.concat(*found), lambda h: h.isNotNull())).alias("h")).select("h.*"))
+    return _union(frames).dropDuplicates().drop("row")
+
+
+def check_not_null_of(db: Database) -> DataFrame:
+    return row_level_violations(db, ("not_null",))
 
 
 def check_not_null(spark: SparkSession, root) -> DataFrame:
@@ -130,22 +175,58 @@ def referring_rows(db: Database) -> dict[str, DataFrame]:
     return tables
 
 
-def parent_keys(db: Database, parent: str, column: str) -> DataFrame:
-    return db.table(parent).select(F.col(column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+# Where the references of child tables are stored: the parent table and the path into its list column.
+STORED_IN = {
+    "employee_department": ("employee", "departments.department_id"),
+    "interview_panel": ("interview", "panel"),
+    "product_part": ("product", "parts.part_id"),
+}
 
 
-def check_foreign_key_of(db: Database) -> DataFrame:
-    rows = referring_rows(db)
-    frames = []
-    for ref in schema.REFERENCES:
-        key = schema.key_of(ref.table)
-        child = rows[ref.table].select(*dict.fromkeys([*key, ref.column])).where(F.col(ref.column).isNotNull())
-        dangling = child.join(
-            parent_keys(db, ref.parent, ref.parent_column),
-            F.col(ref.column) == F.col("_parent_key"), "left_anti",
+def stored_references(db: Database) -> dict[str, DataFrame]:
+    """Per stored table, its non-null references as (path, parent, value, row_key), those in its list column included."""
+    def named(ref: schema.Reference):
+        return lambda value: F.struct(F.lit(ref.path).alias("path"), F.lit(ref.parent).alias("parent"), value.alias("value"))
+
+    out = {}
+    for table in dict.fromkeys(STORED_IN.get(ref.table, (ref.table,))[0] for ref in schema.REFERENCES):
+        held = F.array(*[named(ref)(F.col(ref.column)) for ref in schema.REFERENCES if ref.table == table])
+        listed = [ref for ref in schema.REFERENCES if STORED_IN.get(ref.table, ("",))[0] == table]
+        for ref in listed:
+            held = F.concat(held, F.coalesce(F.transform(STORED_IN[ref.table][1], named(ref)), F.array()))
+        key = schema.KEYS[table]
+        in_list = F.col("path").isin([ref.path for ref in listed])
+        out[table] = (
+            db.table(table).select(*key, F.explode(held).alias("_ref")).select(*key, "_ref.*").where("value is not null")
+            .select("path", "parent", "value", F.when(in_list, row_key(*key, "value")).otherwise(row_key(*key)).alias("row_key"))
         )
-        frames.append(violations(dangling, ref.table, "foreign_key", ref.path, row_key(*key), F.col(ref.column)))
-    return _union(frames).dropDuplicates()
+    return out
+
+
+def check_foreign_key_of(db: Database) -> DataFrame:
+    """References without a parent row.
+
+    Distinct references, which a hot parent does not multiply, are compared with the parents'
+    keys first.  The few that dangle are written, so that Spark knows their size when it
+    plans the join that fetches their rows; tables without any are not read again.
+    """
+    references = stored_references(db)
+    distinct = _union([refs.select("path", "parent", "value").dropDuplicates() for refs in references.values()])
+    parents = _union([
+        db.table(parent).select(F.lit(parent).alias("parent"), F.col(column).alias("value"))
+        for parent, column in dict.fromkeys((ref.parent, ref.parent_column) for ref in schema.REFERENCES)
+    ])
+    folder = work_dir(db.spark, "dangling-references")
+    distinct.join(parents, ["parent", "value"], "left_anti").select("path", "value").write.parquet(folder)
+    dangling = db.spark.read.schema("path string, value long").parquet(folder)
+    paths = {row.path for row in dangling.select("path").distinct().collect()}  # at most one per declared reference
+    owners = dict.fromkeys(STORED_IN.get(ref.table, (ref.table,))[0] for ref in schema.REFERENCES if ref.path in paths)
+    rows = [references[table].join(dangling, ["path", "value"]).select("path", "row_key", "value") for table in owners]
+    found = _union(rows or [dangling.select("path", F.lit("").alias("row_key"), "value")])
+    return found.dropDuplicates().select(
+        F.substring_index("path", ".", 1).alias("table_name"), F.lit("foreign_key").alias("rule"),
+        F.col("path").alias("column_name"), "row_key", F.col("value").cast("string").alias("value"),
+    )
 
 
 def check_foreign_key(spark: SparkSession, root) -> DataFrame:
@@ -178,23 +259,7 @@ def check_restrict_of(db: Database, table: str, keys: DataFrame) -> DataFrame:
 
 
 def check_domain_of(db: Database) -> DataFrame:
-    frames = []
-    for table, limits in schema.TEXT_LENGTHS.items():
-        if table in ("phone", "vendor"):
-            continue
-        key = schema.KEYS[table]
-        df = db.table(table)
-        for col, n in limits.items():
-            frames.append(violations(df.where(F.char_length(col) > n), table, "domain", f"{table}.{col}",
-                                     row_key(*key), F.col(col)))
-    el = child_elements(db)
-    n_phone = schema.TEXT_LENGTHS["phone"]["phone_number"]
-    frames.append(violations(el["phone"].where(F.char_length("raw") > n_phone), "phone", "domain",
-                             "phone.phone_number", row_key("person_id", "phone_number"), F.col("raw")))
-    n_vendor = schema.TEXT_LENGTHS["vendor"]["vendor_name"]
-    frames.append(violations(el["vendor_part"].where(F.char_length("vendor_name") > n_vendor), "vendor", "domain",
-                             "vendor.vendor_name", row_key("vendor_id"), F.col("vendor_name")))
-    return _union(frames).dropDuplicates()
+    return row_level_violations(db, ("domain",))
 
 
 def check_domain(spark: SparkSession, root) -> DataFrame:
@@ -202,58 +267,6 @@ def check_domain(spark: SparkSession, root) -> DataFrame:
     return check_domain_of(as_database(spark, root))
 
 
-def _rule_rows(df: DataFrame, rules: list[tuple[str, str, str, Column, Column, Column]]) -> DataFrame:
-    """Every violation of each row of ``df`` under ``rules``, from a single pass.
-
-    ``rules`` holds (table_name, rule, column_name, condition, row_key, value).  Not-null
-    rows carry the row's position so that two missing values of one row stay two rows;
-    other rules are de-duplicated later.
-    """
-    hits = [
-        F.when(cond, F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                              F.lit(col).alias("column_name"), key.cast("string").alias("row_key"),
-                              value.cast("string").alias("value")))
-        for table, rule, col, cond, key, value in rules
-    ]
-    found = df.select(F.monotonically_increasing_id().alias("_row"),
-                      F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
-    return found.select(
-        "h.table_name", "h.rule", "h.column_name", "h.row_key", "h.value",
-        F.when(F.col("h.rule") == "not_null", F.col("_row")).alias("_row"),
-    )
-
-
-def row_level_violations(db: Database) -> DataFrame:
-    """Not-null and text-length violations, each table and list column read once."""
-    frames = []
-    for table, key in schema.KEYS.items():
-        rk = row_key(*key)
-        rules = [(table, "not_null", f"{table}.{c}", F.col(c).isNull(), rk, F.col(c)) for c in key]
-        rules += [(table, "domain", f"{table}.{c}", F.char_length(c) > n, rk, F.col(c))
-                  for c, n in schema.TEXT_LENGTHS.get(table, {}).items()]
-        frames.append(_rule_rows(db.table(table), rules))
-    el = child_elements(db)
-    none = F.lit(None).cast("string")
-    frames.append(_rule_rows(el["phone"], [
-        ("phone", "not_null", "phone.phone_number", F.col("phone_number").isNull() | (F.col("phone_number") == ""),
-         row_key("person_id"), none),
-        ("phone", "domain", "phone.phone_number", F.char_length("raw") > schema.TEXT_LENGTHS["phone"]["phone_number"],
-         row_key("person_id", "phone_number"), F.col("raw")),
-    ]))
-    children = [("employee_department", "department_id", "employee_id"), ("interview_panel", "employee_id", "interview_id"),
-                ("product_part", "part_id", "product_id")]
-    for child, col, parent_key in children:
-        frames.append(_rule_rows(el[child], [
-            (child, "not_null", f"{child}.{col}", F.col(col).isNull(), row_key(parent_key), none)]))
-    frames.append(_rule_rows(el["vendor_part"], [
-        ("vendor_part", "not_null", "vendor_part.vendor_id", F.col("vendor_id").isNull(), row_key("part_id"), none),
-        ("vendor", "domain", "vendor.vendor_name",
-         F.char_length("vendor_name") > schema.TEXT_LENGTHS["vendor"]["vendor_name"], row_key("vendor_id"),
-         F.col("vendor_name")),
-    ]))
-    return _union(frames).dropDuplicates().drop("_row")
-
-
 def all_violations(db: Database) -> DataFrame:
     """Every violation of every rule; row-level rules share one pass per table."""
     return _union([row_level_violations(db), check_unique_of(db), check_foreign_key_of(db)])

@@ -88,6 +88,10 @@ KEYS: dict[str, tuple[str, ...]] = {
     "sale_product": ("sale_id", "product_id"),
 }
 
+# Tables whose rows may be stored several times, as copies equal in every column.  In all
+# others a key occurs once, which the uniqueness check verifies.
+MAY_REPEAT = frozenset({"employee_salary", "interview", "sale_product"})
+
 # List columns that hold a child table, per parent table.
 LIST_COLUMNS: dict[str, str] = {
     "person": "phone_numbers",

@@ -39,12 +39,13 @@ class Database:
         """Rows with exact repeats removed, optionally after projecting to ``columns``.
 
         ``columns`` must include the table's key, so that projected rows are still one
-        per stored row once repeats are gone.
+        per stored row once repeats are gone.  Only tables that may hold repeats are shuffled.
         """
         df = self.table(name)
         if columns:
             df = df.select(*columns)
-        return df if self.deduplicated else df.dropDuplicates()
+        repeats = not self.deduplicated and schema.canonical_name(name) in schema.MAY_REPEAT
+        return df.dropDuplicates() if repeats else df
 
     def with_table(self, name: str, df: DataFrame) -> "Database":
         """A copy of this database in which ``name`` is replaced by ``df``."""

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from corpdesk import sqltext
+from corpdesk import schema, sqltext
 from corpdesk.operators import checks
 from corpdesk.sources.tables import Database
 from tests.helpers import assert_same_rows, data_dir, duck_rows
@@ -60,3 +60,19 @@ def test_restrict_ignores_rows_deleted_together(spark):
     keys1 = spark.createDataFrame([(1,)], "employee_id bigint")
     out1 = checks.check_restrict_of(small, "employee", keys1).where(F.col("referenced_by") == "employee.supervised_by")
     assert [(r.employee_id, r.rows) for r in out1.collect()] == [(1, 1)]
+
+
+def test_each_table_is_read_once(spark):
+    db = Database(spark, data_dir("sf0.001"))
+    for check in (checks.check_not_null, checks.check_domain):
+        plan = check(spark, db)._jdf.queryExecution().executedPlan().toString()
+        for table in schema.TABLE_NAMES:
+            assert plan.count(f"/{table}.parquet") <= 1, (check.__name__, table)
+    for table, refs in checks.stored_references(db).items():
+        plan = refs._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1, table
+
+
+def test_no_violations_in_empty_tables(spark, tmp_path):
+    empty = Database(spark, str(tmp_path), {t: spark.createDataFrame([], s) for t, s in schema.SCHEMAS.items()})
+    assert checks.all_violations(empty).collect() == []
