@@ -83,7 +83,7 @@ def salary_running_total(spark: SparkSession, root) -> DataFrame:
 def application_funnel(spark: SparkSession, root, min_avg=70, min_rounds: int = 5) -> DataFrame:
     """Per job: applications received, applications interviewed, applications selected."""
     db = as_database(spark, root)
-    per_app = selection.application_totals(db, "fine").select(
+    per_app = selection.interview_totals(db).select(
         "application_id", F.coalesce(selection.passes(min_avg, min_rounds), F.lit(False)).alias("selected")
     )
     apps = db.table("job_application").select("application_id", "job_id").where(F.col("job_id").isNotNull())

@@ -241,11 +241,10 @@ def selected_for_all_jobs(spark: SparkSession, root, min_avg=70, min_rounds: int
     An application without interviews fails; at least one application must name a job.
     """
     db = as_database(spark, root)
-    per_app = selection.application_totals(db, "fine").drop("job_id", "person_id")
     apps = (
         db.table("job_application").select("application_id", "job_id", "person_id")
         .where(F.col("person_id").isNotNull())
-        .join(per_app, "application_id", "left")
+        .join(selection.interview_totals(db), "application_id", "left")
         .select("person_id", "job_id",
                 F.coalesce(selection.passes(min_avg, min_rounds), F.lit(False)).alias("ok"))
     )

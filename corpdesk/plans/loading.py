@@ -108,6 +108,22 @@ def read_typed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{latest}/{name}")
 
 
+def _without_copies(spark: SparkSession, db: Database, base: str) -> Database:
+    """``db`` with the tables that may hold copies read from written ones that hold none.
+
+    The typed database under ``base`` has most of them; only those with a list column are written here.
+    """
+    tables = {t: db.table(t) for t in schema.TABLE_NAMES}
+    _, version = versioned.new_version(f"{base}/distinct")
+    for t in schema.MAY_REPEAT:
+        if t in schema.LIST_COLUMNS:
+            db.distinct(t).write.parquet(f"{version}/{t}")
+            tables[t] = spark.read.parquet(f"{version}/{t}")
+        else:
+            tables[t] = read_typed_table(spark, f"{base}/typed", t)
+    return Database(spark, db.root, tables, deduplicated=True)
+
+
 def run_script_reports(spark: SparkSession, root, out: str | None = None) -> DataFrame:
     """The script end to end: load the typed tables, define the views, run and write all fifteen reports.
 
@@ -117,6 +133,7 @@ def run_script_reports(spark: SparkSession, root, out: str | None = None) -> Dat
     db = as_database(spark, root)
     base = out or work_dir(spark, "script_reports")
     load_typed_tables(spark, db, f"{base}/typed")
+    db = _without_copies(spark, db, base)
     define_views(spark, db)
     vid, version = versioned.new_version(f"{base}/reports")
     written = write_all({name: report(spark, db) for name, report in REPORTS.items()}, version)

@@ -72,10 +72,8 @@ def sold_any_premium(spark: SparkSession, root, price=200) -> DataFrame:
         db.table("sales_history").select("sale_id", "employee_id").where(F.col("employee_id").isNotNull())
         .join(lines.select("sale_id").distinct(), "sale_id", "left_semi").select("employee_id").distinct()
     )
-    staff = console._named_employees(db, "name").select("employee_id", "name")
-    sold = staff.join(sellers, "employee_id", "left_semi")
-    everyone = staff.where(~premium.limit(1).exists())
-    return sold.unionByName(everyone)
+    staff = console._named_employees(db, "name").join(sellers.withColumn("_sold", F.lit(True)), "employee_id", "left")
+    return staff.where(F.col("_sold").isNotNull() | ~premium.limit(1).exists()).select("employee_id", "name")
 
 
 def departments_if_no_posts(spark: SparkSession, root, start="2011-01-01", end="2011-02-01") -> DataFrame:

@@ -16,21 +16,24 @@ from corpdesk.functions.grades import SCALES
 from corpdesk.sources.tables import Database
 
 
-def application_totals(db: Database, scale: str = "fine") -> DataFrame:
-    """Rule totals per existing application, reduced from distinct interviews before any join.
-
-    Columns: application_id, job_id, person_id, score_sum, scored, interviews.  The
-    totals are additive, so pooling by job or person sums them; a heavily interviewed
-    application reaches the join as one row.
-    """
+def interview_totals(db: Database, scale: str = "fine") -> DataFrame:
+    """Rule totals (score_sum, scored, interviews) per application_id, from distinct interviews."""
     iv = (
         db.distinct("interview", "interview_id", "application_id", "grade")
         .where(F.col("application_id").isNotNull())
         .withColumn("score", SCALES[scale]("grade"))
     )
-    per_app = iv.groupBy("application_id").agg(*pool_columns())
+    return iv.groupBy("application_id").agg(*pool_columns())
+
+
+def application_totals(db: Database, scale: str = "fine") -> DataFrame:
+    """:func:`interview_totals` of existing applications, with their job_id and person_id.
+
+    The totals are additive, so pooling by job or person sums them; a heavily interviewed
+    application reaches the join as one row.
+    """
     apps = db.table("job_application").select("application_id", "job_id", "person_id")
-    return per_app.join(apps, "application_id")
+    return interview_totals(db, scale).join(apps, "application_id")
 
 
 def pool_totals(totals: DataFrame, by: str) -> DataFrame:

@@ -74,7 +74,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         sc = spark.sparkContext
     except Exception:
         # A remote (Spark Connect) session checkpoints into the server's configured folder.
-        return spark.conf.get("spark.checkpoint.dir", "")
+        shared = spark.conf.get("spark.checkpoint.dir", "")
+        if not shared:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+        return shared
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -8,9 +8,13 @@ keys and is idempotent when Spark replays a micro-batch after a failure.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from corpdesk import schema
@@ -19,57 +23,75 @@ from corpdesk.plans.selection import passes
 from corpdesk.plans.views import MONEY_SUM, mean_amount
 
 COMMITS = "_commits"
+# One record per finished micro-batch: which of the table's parts it wrote, and where.
+RECORD = "run bigint, version bigint, folder string, parts array<int>, part_count int, columns string"
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions (micro-batch ids) of a keyed table, oldest first."""
+def _records(spark: SparkSession, path: str) -> list[Row]:
+    """The last run's records, oldest first.  There is one small record per micro-batch."""
     try:
-        rows = spark.read.schema("version bigint").json(f"{path.rstrip('/')}/{COMMITS}").collect()
+        rows = spark.read.schema(RECORD).json(f"{path.rstrip('/')}/{COMMITS}").where("run is not null").collect()
     except AnalysisException:
         return []
-    return sorted({r.version for r in rows})
+    last = max((r.run for r in rows), default=0)
+    return sorted((r for r in rows if r.run == last), key=lambda r: (r.version, r.folder))
 
 
-def read_latest(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    """The newest committed version of a keyed table (strictly below ``below`` if given)."""
-    vs = [v for v in versions(spark, path) if below is None or v < below]
-    if not vs:
+def _read_parts(spark: SparkSession, path: str, records: list[Row], wanted: set[int] | None = None) -> DataFrame | None:
+    """The newest rows of the wanted parts (all by default) as of the last of ``records``."""
+    if not records:
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={vs[-1]:012d}")
+    newest = {part: f"{path.rstrip('/')}/{r.folder}/_part={part}" for r in records for part in r.parts}
+    folders = [folder for part, folder in newest.items() if wanted is None or part in wanted]
+    columns = T.StructType.fromJson(json.loads(records[-1].columns))
+    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed state of a keyed table; None if nothing was committed."""
+    return _read_parts(spark, path, _records(spark, path))
 
 
 class KeyedTableSink:
-    """``foreachBatch`` sink that replaces rows by key in a versioned Parquet table.
+    """``foreachBatch`` sink that replaces rows by key in a Parquet table.
 
-    Batch ``b`` is merged into the newest committed version below ``b``, written as
-    version ``b`` and then recorded in the commit log; replaying a batch rewrites the
-    same version with the same rows.  The log is read once when the query starts and
-    then tracked in memory for the life of the query.
+    The table is split into ``part_count`` parts by a hash of the key, and a batch rewrites only the
+    parts that hold its keys, in a new folder that it then records in the commit log.
+    A replayed batch is merged into the state before it, so it counts once.  Batch 0 starts
+    from an empty table: a query with a new checkpoint over an old output replaces it.
+    Folders that no record of the last run names for any part may be removed when no reader uses them.
     """
 
-    def __init__(self, path: str, key: list[str]):
+    def __init__(self, path: str, key: list[str], part_count: int = 32):
         self.path = path.rstrip("/")
         self.key = key
-        self._committed: list[int] | None = None
+        self.part_count = part_count
+        self._log: list[Row] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self._committed is None:
-            self._committed = versions(spark, self.path)
-        below = [v for v in self._committed if v < batch_id]
-        # The batch is read twice (its keys and its rows), so it is computed once.
-        batch = batch.persist()
-        if not below:
-            merged = batch
-        else:
-            current = spark.read.parquet(f"{self.path}/v={below[-1]:012d}")
-            merged = current.join(batch.select(*self.key), self.key, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={batch_id:012d}")
-        batch.unpersist()
-        spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1).write.mode("append").json(
-            f"{self.path}/{COMMITS}"
-        )
-        self._committed = sorted(set(self._committed) | {batch_id})
+        if self._log is None:
+            self._log = _records(spark, self.path)
+        run = self._log[-1].run if self._log else 0
+        before = [r for r in self._log if r.version < batch_id]
+        if not before:
+            run += 1
+        count = before[-1].part_count if before else self.part_count
+        part = F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
+        # The batch is read several times (its parts, keys and rows), so it is computed once.
+        rows = batch.withColumn("_part", part).persist()
+        parts = {r["_part"] for r in rows.select("_part").distinct().collect()}  # at most ``count``
+        merged = rows
+        current = _read_parts(spark, self.path, before, parts)
+        if current is not None:
+            kept = current.withColumn("_part", part).join(rows.select("_part", *self.key), ["_part", *self.key], "left_anti")
+            merged = kept.unionByName(rows)
+        folder = f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        merged.repartition("_part").write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        rows.unpersist()
+        done = spark.createDataFrame([(run, batch_id, folder, sorted(parts), count, batch.schema.json())], RECORD)
+        done.coalesce(1).write.mode("append").json(f"{self.path}/{COMMITS}")
+        self._log = [*before, done.first()]
 
 
 def _trigger(writer, every: str | None):

@@ -59,3 +59,33 @@ def test_site_sales_count_every_late_row(spark, tmp_path):
     jobs.sales_by_site_day(spark, landing, out, str(tmp_path / "ckpt")).awaitTermination()
     got = {r.month.month: r.sales for r in jobs.monthly_from_daily(jobs.read_latest(spark, out)).collect()}
     assert got == {1: 1, 2: 1, 5: 1, 6: 1}
+
+
+def test_batch_rewrites_only_the_parts_of_its_keys(spark, tmp_path):
+    out = str(tmp_path / "out")
+    sink = jobs.KeyedTableSink(out, ["k"], part_count=16)
+    sink(spark.range(200).selectExpr("id as k", "0 as v"), 0)
+    sink(spark.createDataFrame([(7, 1)], "k bigint, v int"), 1)
+    assert len(list((tmp_path / "out").glob("v=000000000000-*/_part=*"))) == 16
+    assert len(list((tmp_path / "out").glob("v=000000000001-*/_part=*"))) == 1
+    got = {r.k: r.v for r in jobs.read_latest(spark, out).collect()}
+    assert got == {k: int(k == 7) for k in range(200)}
+
+
+def test_new_checkpoint_replaces_an_old_output(spark, tmp_path):
+    out, d = str(tmp_path / "out"), dt.date(2020, 1, 5)
+    # Sales made up for the test: two files for the first run, one for the second.
+    for sale in (1, 2):
+        _land_sales(spark, [(sale, None, None, d, Decimal("10.00"), 7)], str(tmp_path / "old"))
+    _land_sales(spark, [(3, None, None, d, Decimal("5.00"), 8)], str(tmp_path / "new"))
+    for run in ("old", "new"):
+        jobs.sales_by_site_day(spark, str(tmp_path / run), out, str(tmp_path / f"ckpt-{run}")).awaitTermination()
+    assert [(r.site_id, r.sales, r.revenue) for r in jobs.read_latest(spark, out).collect()] == [(8, 1, Decimal("5.00"))]
+
+
+def test_batches_without_rows_leave_an_empty_table(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert jobs.read_latest(spark, out) is None
+    jobs.KeyedTableSink(out, ["k"])(spark.createDataFrame([], "k bigint, v int"), 0)
+    table = jobs.read_latest(spark, out)
+    assert table.columns == ["k", "v"] and table.isEmpty()
