@@ -10,6 +10,7 @@ keys, and uniqueness checks are grouped counts.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,8 @@ def _element_rules(table: str, e: Column) -> list[tuple[str, str, str, Column, C
     return [(child, "not_null", column, value.isNull(), parent, none)]
 
 
-def _any(rules, wanted: tuple[str, ...]) -> bool:
-    return any(rule in wanted for _, rule, *_ in rules)
+def _conditions(rules, wanted: tuple[str, ...]) -> list[Column]:
+    return [cond for _, rule, _, cond, _, _ in rules if rule in wanted]
 
 
 def _hits(rules, row: Column, wanted: tuple[str, ...]) -> Column:
@@ -116,15 +117,20 @@ def row_level_violations(db: Database, wanted: tuple[str, ...] = ("not_null", "d
         rules = [(table, "not_null", c, F.col(c).isNull(), rk, F.col(c)) for c in key]
         rules += [(table, "domain", c, F.char_length(c) > n, rk, F.col(c))
                   for c, n in schema.TEXT_LENGTHS.get(table, {}).items()]
-        found = [_hits(rules, F.col("_row"), wanted)] if _any(rules, wanted) else []
+        found, any_hit = [], F.lit(False)
+        if _conditions(rules, wanted):
+            found.append(_hits(rules, F.col("_row"), wanted))
+            any_hit = reduce(or_, _conditions(rules, wanted))
         elements = schema.LIST_COLUMNS.get(table)
-        if elements and _any(_element_rules(table, F.col(elements)), wanted):
+        if elements and _conditions(_element_rules(table, F.col(elements)), wanted):
             of_elements = F.flatten(F.transform(elements, lambda e, i: _hits(
                 _element_rules(table, e), F.xxhash64(F.col(elements), i), wanted)))
             found.append(F.coalesce(of_elements, F.array()))
+            any_hit |= F.exists(elements, lambda e: reduce(or_, _conditions(_element_rules(table, e), wanted)))
         if not found:
             continue
-        rows = db.table(table).withColumn("_row", F.monotonically_increasing_id())
+        # The filter reaches the scan, where column statistics skip files without missing keys.
+        rows = db.table(table).where(any_hit).withColumn("_row", F.monotonically_increasing_id())
         frames.append(rows.select(F.explode(F.filter(F.concat(*found), lambda h: h.isNotNull())).alias("h")).select("h.*"))
     return _union(frames).dropDuplicates().drop("row")
 
@@ -183,23 +189,36 @@ STORED_IN = {
 }
 
 
+def _owner(ref: schema.Reference) -> str:
+    """The stored table that holds a reference."""
+    return STORED_IN[ref.table][0] if ref.table in STORED_IN else ref.table
+
+
+def _looked_up(values: list, at: str) -> Column:
+    return F.get(F.array(*map(F.lit, values)), F.col(at))
+
+
 def stored_references(db: Database) -> dict[str, DataFrame]:
-    """Per stored table, its non-null references as (path, parent, value, row_key), those in its list column included."""
-    def named(ref: schema.Reference):
-        return lambda value: F.struct(F.lit(ref.path).alias("path"), F.lit(ref.parent).alias("parent"), value.alias("value"))
+    """Per stored table, its non-null references as (ref, value, row_key), those in its list column included.
+
+    ``ref`` is the reference's place in ``schema.REFERENCES``.
+    """
+    def numbered(at: int):
+        return lambda value: F.struct(F.lit(at).alias("ref"), value.alias("value"))
 
     out = {}
-    for table in dict.fromkeys(STORED_IN.get(ref.table, (ref.table,))[0] for ref in schema.REFERENCES):
-        held = F.array(*[named(ref)(F.col(ref.column)) for ref in schema.REFERENCES if ref.table == table])
-        listed = [ref for ref in schema.REFERENCES if STORED_IN.get(ref.table, ("",))[0] == table]
-        for ref in listed:
-            held = F.concat(held, F.coalesce(F.transform(STORED_IN[ref.table][1], named(ref)), F.array()))
+    for table in dict.fromkeys(map(_owner, schema.REFERENCES)):
+        owned = [(i, ref) for i, ref in enumerate(schema.REFERENCES) if _owner(ref) == table]
+        listed = [i for i, ref in owned if ref.table != table]
+        held = F.array(*[numbered(i)(F.col(ref.column)) for i, ref in owned if i not in listed])
+        for i in listed:
+            path = STORED_IN[schema.REFERENCES[i].table][1]
+            held = F.concat(held, F.coalesce(F.transform(path, numbered(i)), F.array()))
         key = schema.KEYS[table]
-        in_list = F.col("path").isin([ref.path for ref in listed])
-        out[table] = (
-            db.table(table).select(*key, F.explode(held).alias("_ref")).select(*key, "_ref.*").where("value is not null")
-            .select("path", "parent", "value", F.when(in_list, row_key(*key, "value")).otherwise(row_key(*key)).alias("row_key"))
-        )
+        of_row, of_element = row_key(*key), row_key(*key, "value")
+        out[table] = db.table(table).select(*key, F.explode(held).alias("_ref")).select(*key, "_ref.*").where(
+            "value is not null"
+        ).select("ref", "value", F.when(F.col("ref").isin(listed), of_element).otherwise(of_row).alias("row_key"))
     return out
 
 
@@ -211,21 +230,25 @@ def check_foreign_key_of(db: Database) -> DataFrame:
     plans the join that fetches their rows; tables without any are not read again.
     """
     references = stored_references(db)
-    distinct = _union([refs.select("path", "parent", "value").dropDuplicates() for refs in references.values()])
-    parents = _union([
-        db.table(parent).select(F.lit(parent).alias("parent"), F.col(column).alias("value"))
-        for parent, column in dict.fromkeys((ref.parent, ref.parent_column) for ref in schema.REFERENCES)
-    ])
+    parents = list(dict.fromkeys((ref.parent, ref.parent_column) for ref in schema.REFERENCES))
+    parent_of = [parents.index((ref.parent, ref.parent_column)) for ref in schema.REFERENCES]
+    distinct = _union([refs.select("ref", "value").dropDuplicates() for refs in references.values()])
+    keys = _union([db.table(parent).select(F.lit(i).alias("parent"), F.col(column).alias("value"))
+                   for i, (parent, column) in enumerate(parents)])
     folder = work_dir(db.spark, "dangling-references")
-    distinct.join(parents, ["parent", "value"], "left_anti").select("path", "value").write.parquet(folder)
-    dangling = db.spark.read.schema("path string, value long").parquet(folder)
-    paths = {row.path for row in dangling.select("path").distinct().collect()}  # at most one per declared reference
-    owners = dict.fromkeys(STORED_IN.get(ref.table, (ref.table,))[0] for ref in schema.REFERENCES if ref.path in paths)
-    rows = [references[table].join(dangling, ["path", "value"]).select("path", "row_key", "value") for table in owners]
-    found = _union(rows or [dangling.select("path", F.lit("").alias("row_key"), "value")])
-    return found.dropDuplicates().select(
-        F.substring_index("path", ".", 1).alias("table_name"), F.lit("foreign_key").alias("rule"),
-        F.col("path").alias("column_name"), "row_key", F.col("value").cast("string").alias("value"),
+    distinct.withColumn("parent", _looked_up(parent_of, "ref")).join(keys, ["parent", "value"], "left_anti").select(
+        "ref", "value"
+    ).write.parquet(folder)
+    dangling = db.spark.read.schema("ref int, value long").parquet(folder)
+    found = {row.ref for row in dangling.select("ref").distinct().collect()}  # at most one per declared reference
+    owners = dict.fromkeys(_owner(ref) for i, ref in enumerate(schema.REFERENCES) if i in found)
+    rows = [references[table].join(dangling, ["ref", "value"]) for table in owners]
+    rows = rows or [dangling.withColumn("row_key", F.lit(""))]
+    return _union(rows).dropDuplicates().select(
+        _looked_up([ref.table for ref in schema.REFERENCES], "ref").alias("table_name"),
+        F.lit("foreign_key").alias("rule"),
+        _looked_up([ref.path for ref in schema.REFERENCES], "ref").alias("column_name"),
+        "row_key", F.col("value").cast("string").alias("value"),
     )
 
 
