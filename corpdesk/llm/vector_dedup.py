@@ -48,12 +48,15 @@ class Lattice:
 
 
 def meeting_cells(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For pairs of rows of keys, the first cell in which both are and one lives; 0 where there is none."""
+    """For pairs of rows of keys, the first cell in which both are and one lives; 0 where there is none.
+
+    Where each is in the other's home, the smaller key is taken, so that both cells name the same one.
+    """
     met, open_pairs = np.zeros(len(a), np.int64), np.arange(len(a))
     for t in range(a.shape[1]):
         x, y = a[open_pairs, t], b[open_pairs, t]
         in_y, in_x = (y == x[:, :1]).any(1), (x == y[:, :1]).any(1)
-        cell = np.where(in_y, x[:, 0], y[:, 0])
+        cell = np.where(in_x & in_y, np.minimum(x[:, 0], y[:, 0]), np.where(in_y, x[:, 0], y[:, 0]))
         found = in_x | in_y
         met[open_pairs[found]] = cell[found]
         open_pairs = open_pairs[~found]

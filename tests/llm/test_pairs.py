@@ -3,13 +3,14 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corpdesk.llm.lattice import STEPS, nearest_points
 from corpdesk.llm.near_duplicates import Join, near_duplicate_documents
 from corpdesk.llm.nearest import nearest_neighbours
-from corpdesk.llm.vector_dedup import near_duplicate_vectors
+from corpdesk.llm.vector_dedup import Lattice, compare, meeting_cells, near_duplicate_vectors
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,25 @@ def test_vector_links_equal_all_pairs(vectors, most):
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_pairs_count_once_for_any_order_of_rows():
+    rng = np.random.default_rng(5)
+    lattice = Lattice()
+    one = rng.normal(size=(400, 64))
+    rows = np.concatenate([one, one + rng.normal(0, 0.3, one.shape)])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    keys = lattice.keys(unit)
+    assert (meeting_cells(keys[:400], keys[400:]) == meeting_cells(keys[400:], keys[:400])).all()
+
+    placed = pd.DataFrame({"cell": keys.reshape(800, -1).tolist(), "id": range(800), "copies": 1, "vector": list(rows), "block": 0, "mixed": False})
+    groups = placed.explode("cell").groupby("cell")
+    found = [compare(g.sample(frac=1, random_state=i), cell, 0.95, lattice) for i, (cell, g) in enumerate(groups) if len(g) > 1]
+    links = pd.concat(found).groupby("id")["links"].sum().reindex(range(800), fill_value=0)
+    met = np.zeros((800, 800), bool)
+    a, b = np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))
+    met[a, b] = meeting_cells(keys[a], keys[b]) != 0
+    assert met.sum() > 100 and links.tolist() == (met | met.T).sum(1).tolist()
+
+
 def test_lattice_points_are_the_nearest():
     points = np.random.default_rng(3).normal(0, 2, (500, 8))
     own = nearest_points(points)
