@@ -39,7 +39,11 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     end in a letter count.  Letters beyond the basic plane count as letters of one kind.
     """
     codes, starts = codepoints(texts)
-    letters = np.where(codes < len(LETTERS), LETTERS[np.minimum(codes, len(LETTERS) - 1)], np.uint32(1))
+    letters = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
+    beyond = np.flatnonzero(codes >= len(LETTERS))
+    if len(beyond):
+        distinct, which = np.unique(codes[beyond], return_inverse=True)
+        letters[beyond] = np.array([chr(c).isalpha() for c in distinct.tolist()], np.uint32)[which]
     at = np.flatnonzero(letters)
     text = np.repeat(np.arange(len(texts)), np.diff(np.r_[starts, len(codes)]))[at]
     padded = np.r_[np.zeros(max(ORDERS), np.uint32), letters]
