@@ -4,8 +4,10 @@ A document is the set of its five-word shingles, summed up by a row of minwise t
 tree branches the documents by the value of a token chosen for the node, so that
 similar sets stay together and others part.  Small nodes are compared exhaustively; large ones branch
 again by several tokens.  Independent trees are repeated until a pair at the threshold
-is missed by all of them with a chance of a few in a million.  Documents whose tokens agree often
-enough form candidate clusters, in which links are confirmed on the full sets.
+is missed by all of them with a chance of about four in a million, if no node branches again.
+Documents whose tokens agree often enough form candidate clusters, in which links are confirmed on
+the full sets.  A pair at the threshold agrees too seldom with a chance of about one in a million,
+so that trees and tokens together miss about five in a million.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ class Join:
     """Threshold and shape of the join.
 
     ``tokens`` minwise tokens sum up a set; clusters are built from pairs that agree in a share of
-    ``similar - margin`` of them, over three standard deviations below the threshold.
+    ``similar - margin`` of them, about five standard deviations below the threshold.
     Nodes of more than ``leaf`` sets branch by ``branches`` tokens, at most ``depth`` times and
     as long as that parts them; larger ones that stay together are compared in blocks.
     """
@@ -43,7 +45,7 @@ class Join:
     leaf: int = 1_000
     branches: int = 3
     depth: int = 4
-    margin: float = 0.17
+    margin: float = 0.24
 
 
 def _multipliers(count: int) -> np.ndarray:

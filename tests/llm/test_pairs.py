@@ -1,5 +1,6 @@
 """Operators on pairs of rows against comparing all pairs, on rows made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -92,6 +93,13 @@ def test_neighbours_by_inner_product(vectors):
     assert nearest_neighbours(few, few).count() == 6
 
 
+def test_token_filter_misses_no_more_than_the_trees():
+    join = Join()
+    least = math.ceil((join.similar - join.margin) * join.tokens)
+    missed = sum(math.comb(join.tokens, k) * join.similar**k * (1 - join.similar) ** (join.tokens - k) for k in range(least))
+    assert missed <= (1 - join.similar) ** join.trees
+
+
 @pytest.mark.parametrize("leaf", [1_000, 10])
 def test_document_links_equal_all_pairs(spark, leaf):
     chance = random.Random(9)
