@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from corpdesk.llm.byte_pairs import round_trips, tokenizer_file
 from corpdesk.llm.common import hash_fold, table
+from corpdesk.llm.filter_audit import filter_orders, survivors, text_failures, with_repeats
 from corpdesk.llm.language import identify_language
 from corpdesk.llm.near_duplicates import near_duplicate_documents
 from corpdesk.llm.nearest import nearest_neighbours
 from corpdesk.llm.packing import pack, token_lengths
 from corpdesk.llm.quality import score_quality
+from corpdesk.llm.resampling import resample
 from corpdesk.llm.secrets import scan_versions
 from corpdesk.llm.token_counts import count_tokens
+from corpdesk.llm.top_scores import highest_scores
 from corpdesk.llm.toxicity import score_toxicity
 from corpdesk.llm.vector_dedup import near_duplicate_vectors
 from corpdesk.session import work_dir
@@ -105,3 +108,27 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shingles and near-duplicate component of every document; the smallest id of a component is kept."""
     return near_duplicate_documents(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per language, in every order: few words, repetition, capitals, symbols, copies of earlier texts."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    checked = docs.select("doc_id", "lang", "text", text_failures(F.col("text")).alias("fails"))
+    checked = with_repeats(checked, "doc_id", "text", "copied").drop("text").join(judged, "doc_id", "left")
+    failures = [F.col(f"fails.{name}") for name in ("few_words", "repetitive", "shouting", "symbols")] + [F.col("copied")]
+    counts = survivors(checked, failures, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")})
+    return filter_orders(counts, "ABCDE", ["good", "toxic"])
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents drawn by how much their words resemble those of the benchmark, with every document's score."""
+    docs, target = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark").select("text")
+    return resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def highest_scoring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings of highest whole-number inner product for every twentieth one, against all others."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    found = highest_scores(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
