@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from corpdesk.operators import approx, checks, children, entity_resolution, hierarchy
-from corpdesk.plans import analytics, catalog, console, edit_jobs, forecasting, loading, script, selection_model, views
+from corpdesk.operators import approx, assignments, checks, children, entity_resolution, hierarchy
+from corpdesk.plans import (
+    analytics, baskets, catalog, console, departments, edit_jobs, forecasting, hiring, loading, sales, script, selection_model, view_refresh, views,
+)
 from corpdesk.sources import tables
 
 JOBS = {
     "scan": tables.scan,
+    "rows_by_key": tables.rows_by_key,
     "avg_salary": views.avg_salary,
     "passed_rounds": views.passed_rounds,
     "items_sold": views.items_sold,
@@ -36,5 +39,9 @@ JOBS = {
         approx.approx_distinct_customers_per_product, approx.approx_salary_percentiles, approx.approx_top_products,
         edit_jobs.update_salaries_where, edit_jobs.delete_salaries_where,
         loading.load_typed_tables, loading.run_script_reports, loading.write_deduplicated_tables, forecasting.demand_forecast,
+        baskets.products_bought_together, baskets.product_recommendations, departments.department_cost_and_revenue,
+        assignments.department_spells, hierarchy.supervision_span_by_department, hiring.interviewer_clashes,
+        hiring.interview_grade_quality, hiring.job_fill_time, sales.customer_retention, sales.part_consumption_by_month,
+        sales.vendor_dependence, sales.sale_line_facts, view_refresh.write_views,
         selection_model.selection_outcome_model, entity_resolution.person_duplicate_resolution)},
 }

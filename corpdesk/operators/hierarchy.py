@@ -13,9 +13,12 @@ below it never lands in one task as a list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpdesk.operators.children import employee_department_rows_of
 from corpdesk.session import checkpoint_dir
 from corpdesk.sources.tables import as_database
 
@@ -175,3 +178,66 @@ def subtree_sizes_of(employee: DataFrame) -> DataFrame:
 def supervision_subtree_size(spark: SparkSession, root) -> DataFrame:
     """Number of direct and indirect reports of every employee."""
     return subtree_sizes_of(as_database(spark, root).table("employee"))
+
+
+def _keyed_descendants(forest: DataFrame, own: DataFrame) -> DataFrame:
+    """(employee_id, department_id, below): descendants of each employee, counted per key that ``own`` gives them.
+
+    The doubling of :func:`_descendants`, with one sum per employee and key instead of one per employee.
+    """
+    up = _cut(forest.select("employee_id", F.col("parent").alias("anc")))
+    sums = _cut(forest.where("parent is not null").join(own, "employee_id").groupBy(F.col("parent").alias("employee_id"), "department_id").agg(
+        F.count("*").alias("below")
+    ))
+    rounds_left = up.count().bit_length() + 1
+    while up.where("anc is not null").limit(1).count() > 0:
+        if rounds_left == 0:
+            raise RuntimeError("the supervision forest still has a cycle")
+        rounds_left -= 1
+        passed = sums.join(up.where("anc is not null"), "employee_id").select(F.col("anc").alias("employee_id"), "department_id", "below")
+        sums = _cut(sums.unionByName(passed).groupBy("employee_id", "department_id").agg(F.sum("below").alias("below")))
+        higher = up.select(F.col("employee_id").alias("anc"), F.col("anc").alias("_anc2"))
+        up = _cut(up.where("anc is not null").join(higher, "anc").select("employee_id", F.col("_anc2").alias("anc")))
+    return sums
+
+
+def spans_of(employee: DataFrame, as_of: str) -> DataFrame:
+    """(manager_id, department_id, direct_reports, all_reports) per department to which reports belong on ``as_of``.
+
+    A report of several departments counts in each, one of none under a null department.  On a cycle, everyone whose
+    chain enters it reports to each of its employees, but nobody to themselves.
+    """
+    day = F.lit(as_of).cast("date")
+    current = employee_department_rows_of(employee).where(
+        (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day))
+    ).select("employee_id", "department_id")
+    edges = _cut(_edges(employee))
+    own = _cut(edges.select("employee_id").join(current, "employee_id", "left"))
+    state, unresolved = _resolve_chains(edges)
+    cycles = _cycle_nodes(edges, state, unresolved)
+    forest = edges.join(cycles.select("employee_id", F.lit(True).alias("_cyc")), "employee_id", "left").select(
+        "employee_id", F.when(F.col("_cyc").isNull(), F.col("parent")).alias("parent")
+    )
+    below = _keyed_descendants(forest, own)
+    members = own.join(cycles, "employee_id").withColumn("n", F.lit(1))
+    entering = below.join(cycles, "employee_id").withColumnRenamed("below", "n").unionByName(members)
+    ring = entering.groupBy("cycle_id", "department_id").agg(F.sum("n").alias("n"))
+
+    def counted(rows: DataFrame, manager: str, direct: Column, every: Column) -> DataFrame:
+        return rows.select(F.col(manager).alias("manager_id"), "department_id", direct.alias("direct_reports"), every.alias("all_reports"))
+
+    none = F.lit(0)
+    parts = [
+        counted(below.join(cycles, "employee_id", "left_anti"), "employee_id", none, F.col("below")),
+        counted(cycles.join(ring, "cycle_id"), "employee_id", none, F.col("n")),
+        counted(members, "employee_id", none, -F.col("n")),
+        counted(edges.where("parent <> employee_id").join(own, "employee_id"), "parent", F.lit(1), none),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("manager_id", "department_id").agg(
+        F.sum("direct_reports").cast("bigint").alias("direct_reports"), F.sum("all_reports").cast("bigint").alias("all_reports")
+    ).where("all_reports > 0")
+
+
+def supervision_span_by_department(spark: SparkSession, root, as_of: str = "2025-12-31") -> DataFrame:
+    """Direct and indirect reports of every manager by the departments they belong to on ``as_of``."""
+    return spans_of(as_database(spark, root).table("employee"), as_of)

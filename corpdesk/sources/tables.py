@@ -87,3 +87,19 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 def scan(spark: SparkSession, root, name: str = "job_position") -> DataFrame:
     """Every row and column of the named table, unchanged; the name is matched ignoring case."""
     return as_database(spark, root).table(name)
+
+
+def rows_by_key(spark: SparkSession, root, name: str = "job_position", key: tuple = (300000,)) -> DataFrame:
+    """The row of the named table that has the given whole key, its values in the order in which the key is declared.
+
+    Each value is compared as a constant of the column's type, so the scan skips files and row groups without it.
+    No row is returned for a key that does not occur, and none for a null.
+    """
+    table = schema.canonical_name(name)
+    columns = schema.KEYS[table]
+    if len(key) != len(columns):
+        raise ValueError(f"the key of {table} is {', '.join(columns)}")
+    rows = as_database(spark, root).distinct(table)
+    for column, value in zip(columns, key):
+        rows = rows.where(F.col(column) == F.lit(value).cast(rows.schema[column].dataType))
+    return rows

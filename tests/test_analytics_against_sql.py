@@ -3,9 +3,9 @@
 import pytest
 
 from corpdesk import sqltext
-from corpdesk.operators import children
-from corpdesk.plans import analytics, catalog
-from corpdesk.sources.tables import Database
+from corpdesk.operators import assignments, children, hierarchy
+from corpdesk.plans import analytics, baskets, catalog, departments, hiring, sales
+from corpdesk.sources.tables import Database, rows_by_key
 from tests.helpers import assert_same_rows, data_dir, duck_rows
 
 CASES = [
@@ -30,6 +30,18 @@ CASES = [
     (analytics.headcount_by_month, "corpdesk.plans", "headcount_by_month"),
     (catalog.table_inventory, "corpdesk.plans", "table_inventory"),
     (catalog.adhoc_sql, "corpdesk.plans", "adhoc_department_postings"),
+    (baskets.products_bought_together, "corpdesk.plans", "products_bought_together"),
+    (departments.department_cost_and_revenue, "corpdesk.plans", "department_cost_and_revenue"),
+    (hiring.interviewer_clashes, "corpdesk.plans", "interviewer_clashes"),
+    (hiring.interview_grade_quality, "corpdesk.plans", "interview_grade_quality"),
+    (hiring.job_fill_time, "corpdesk.plans", "job_fill_time"),
+    (sales.customer_retention, "corpdesk.plans", "customer_retention"),
+    (sales.part_consumption_by_month, "corpdesk.plans", "part_consumption_by_month"),
+    (sales.vendor_dependence, "corpdesk.plans", "vendor_dependence"),
+    (sales.sale_line_facts, "corpdesk.plans", "sale_line_facts"),
+    (rows_by_key, "corpdesk.plans", "open_application_pool"),
+    (assignments.department_spells, "corpdesk.operators", "department_spells"),
+    (hierarchy.supervision_span_by_department, "corpdesk.operators", "supervision_span_by_department"),
     (children.phone_rows, "corpdesk.operators", "phone_rows"),
     (children.employee_department_rows, "corpdesk.operators", "employee_department_rows"),
     (children.interview_panel_rows, "corpdesk.operators", "interview_panel_rows"),

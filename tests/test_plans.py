@@ -3,8 +3,9 @@
 import pytest
 
 from corpdesk.operators import approx, checks, children
-from corpdesk.plans import analytics, catalog, console, script, views
-from corpdesk.sources.tables import Database
+from corpdesk.operators.assignments import department_spells
+from corpdesk.plans import analytics, baskets, catalog, console, departments, hiring, sales, script, views
+from corpdesk.sources.tables import Database, rows_by_key
 from tests.helpers import data_dir
 
 JOBS = [getattr(views, n) for n in ("avg_salary", "passed_rounds", "items_sold", "part_cost")]
@@ -23,6 +24,10 @@ JOBS += [checks.check_not_null, checks.check_unique, checks.check_foreign_key, c
          catalog.table_inventory, children.phone_rows, children.vendor_rows,
          approx.approx_distinct_customers_per_product, approx.approx_salary_percentiles, approx.approx_top_products]
 
+JOBS += [baskets.products_bought_together, baskets.product_recommendations, departments.department_cost_and_revenue,
+         department_spells, hiring.interviewer_clashes, hiring.interview_grade_quality, hiring.job_fill_time,
+         sales.customer_retention, sales.part_consumption_by_month, sales.vendor_dependence]
+
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
@@ -47,3 +52,12 @@ def test_no_banned_operators(spark, fn):
 def test_date_ranges_reach_the_scan(spark, fn, column):
     plan = plan_of(fn(spark, Database(spark, data_dir("sf0.01"))))
     assert f"GreaterThanOrEqual({column}" in plan and "LessThan" in plan
+
+
+def test_key_values_reach_the_scan(spark):
+    db = Database(spark, data_dir("sf0.01"))
+    plan = plan_of(rows_by_key(spark, db, "Sale_Product", (70010990, 100000)))
+    assert "EqualTo(sale_id,70010990)" in plan and "EqualTo(product_id,100000)" in plan
+    assert rows_by_key(spark, db, "sale_product", (None, 100000)).count() == 0
+    with pytest.raises(ValueError):
+        rows_by_key(spark, db, "sale_product", (70010990,))
