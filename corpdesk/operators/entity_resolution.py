@@ -1,9 +1,10 @@
 """Grouping person rows that describe the same human.
 
-Two rows belong together if two pieces of evidence agree: the name, and an email address, a
-phone number or a postcode.  Names agree regardless of case and accents, and next to an email or phone
-also if they sound alike.  Each agreeing pair of values links every person who has it to the
-smallest person id with it: one edge per person and key, never all pairs of a block.
+An email address and a phone number are strong evidence, and so is a name; any two of them link two rows.  A name
+with the same street address links them as well, a name and a postcode alone do not.  Next to an email or phone, names
+agree if dropping at most one letter from each makes them equal, so "Katherine" meets "Catherine".  Agreement is always
+that of a key, and each key links every person who has it to the smallest person id with it: one edge per person and
+key, never all pairs of a block.
 """
 
 from __future__ import annotations
@@ -21,34 +22,54 @@ from corpdesk.sources.tables import as_database
 ACCENTED, PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
 
 
-def _name_key(name: Column) -> Column:
-    """The name in plain lower-case letters, with single blanks."""
-    return F.translate(F.lower(F.regexp_replace(trimmed(name), r"\s+", " ")), ACCENTED, PLAIN)
+def plain_name(name: Column) -> Column:
+    """The name's words in plain lower-case letters, without initials; as it is if it has only those."""
+    words = F.split(F.translate(F.lower(trimmed(name)), ACCENTED, PLAIN), r"[\s.,]+")
+    known = F.filter(words, lambda w: w != "")
+    full = F.filter(known, lambda w: F.length(w) > 1)
+    return F.array_join(F.when(F.size(full) > 0, full).otherwise(known), " ")
 
 
-def _sound_key(name: Column) -> Column:
-    """How each word of a plain name sounds, so that small differences in spelling agree."""
-    return F.array_join(F.transform(F.split(name, " "), F.soundex), " ")
+def in_order(name: Column) -> Column:
+    """The name with its words in alphabetical order."""
+    return F.array_join(F.array_sort(F.split(name, " ")), " ")
+
+
+def spellings(name: Column) -> Column:
+    """The name, what is left of it without one of its letters, and the name with its words in order.
+
+    Two names that are one edit apart have one of these in common.
+    """
+    dropped = F.transform(F.sequence(F.lit(1), F.length(name)), lambda at: F.concat(F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.length(name))))
+    return F.array_distinct(F.concat(F.array(name, in_order(name)), dropped))
 
 
 def blocking_keys(person: DataFrame) -> DataFrame:
-    """(person_id, key): pairs of agreeing values, each prefixed by its kind; missing parts give none.
+    """(person_id, key): pieces of evidence that together are enough, each prefixed by its kind; missing parts give none.
 
     Phone numbers count whole, without punctuation and a leading 1 of eleven digits.
     Postcodes count whole, without the four-digit extension of a ZIP code.
     """
     postcode = F.regexp_replace(F.upper(trimmed("zipcode")), r"^([0-9]{5})-[0-9]{4}$", "$1")
-    base = person.select("person_id", _name_key(F.col("name")).alias("name"), F.lower(trimmed("email")).alias("email"),
-                         postcode.alias("postcode"), "phone_numbers").where("name <> ''")
-    sound = _sound_key(F.col("name"))
-    by_email = base.where(F.col("email").contains("@")).select("person_id", F.concat_ws("|", F.lit("e"), sound, "email").alias("key"))
-    by_postcode = base.where(F.col("postcode").rlike("[0-9]")).select(
-        "person_id", F.concat_ws("|", F.lit("z"), "name", "postcode").alias("key")
+    base = person.select(
+        "person_id", plain_name(F.col("name")).alias("name"), F.lower(trimmed("email")).alias("email"), postcode.alias("postcode"),
+        F.translate(F.lower(trimmed("address1")), ACCENTED, PLAIN).alias("street"), "phone_numbers",
     )
+    by_email = base.where(F.col("email").contains("@")).select("person_id", "name", F.concat_ws("|", F.lit("e"), "email").alias("contact"))
     digits = F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^1([0-9]{10})$", "$1")
-    phones = base.select("person_id", sound.alias("sound"), F.explode("phone_numbers").alias("phone")).withColumn("digits", digits)
-    by_phone = phones.where("digits <> ''").select("person_id", F.concat_ws("|", F.lit("p"), "sound", "digits").alias("key"))
-    return reduce(DataFrame.unionByName, [by_email, by_postcode, by_phone]).dropDuplicates()
+    phones = base.select("person_id", "name", "email", F.explode("phone_numbers").alias("phone")).withColumn("digits", digits).where("digits <> ''")
+    by_phone = phones.select("person_id", "name", F.concat_ws("|", F.lit("p"), "digits").alias("contact"))
+
+    contacts = by_email.unionByName(by_phone).dropDuplicates()
+    shared = contacts.groupBy("contact").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    named = contacts.where("name <> ''").join(shared, "contact").select(
+        "person_id", "contact", F.explode(spellings(F.col("name"))).alias("spelling")
+    ).select("person_id", F.concat_ws("|", "contact", "spelling").alias("key"))
+    both = phones.where(F.col("email").contains("@")).select("person_id", F.concat_ws("|", F.lit("b"), "email", "digits").alias("key"))
+    home = base.where(F.expr("name <> '' and street <> ''") & F.col("postcode").rlike("[0-9]")).select(
+        "person_id", F.concat_ws("|", F.lit("a"), in_order(F.col("name")), "street", "postcode").alias("key")
+    )
+    return reduce(DataFrame.unionByName, [named, both, home]).dropDuplicates()
 
 
 def star_edges(keys: DataFrame) -> DataFrame:

@@ -2,19 +2,15 @@
 
 Every job keeps its progress and state in a checkpoint folder, so it can be stopped
 at any point and restarted without losing or double-counting a row.  Aggregating jobs
-write a keyed output table through :class:`KeyedTableSink`, which replaces changed
-keys and is idempotent when Spark replays a micro-batch after a failure.
+write each micro-batch's changed keys into a folder of its own, and :func:`read_latest` reads the
+newest row of every key.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from corpdesk import schema
@@ -22,76 +18,34 @@ from corpdesk.functions.grades import fine_score
 from corpdesk.plans.selection import passes
 from corpdesk.plans.views import MONEY_SUM, mean_amount
 
-COMMITS = "_commits"
-# One record per finished micro-batch: which of the table's parts it wrote, and where.
-RECORD = "run bigint, version bigint, folder string, parts array<int>, part_count int, columns string"
+BATCH = "batch_id"
 
 
-def _records(spark: SparkSession, path: str) -> list[Row]:
-    """The last run's records, oldest first.  There is one small record per micro-batch."""
+def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame | None:
+    """The newest row of every key of an output written by batches; None if nothing was written yet."""
     try:
-        rows = spark.read.schema(RECORD).json(f"{path.rstrip('/')}/{COMMITS}").where("run is not null").collect()
+        rows = spark.read.parquet(path)
     except AnalysisException:
-        return []
-    last = max((r.run for r in rows), default=0)
-    return sorted((r for r in rows if r.run == last), key=lambda r: (r.version, r.folder))
-
-
-def _read_parts(spark: SparkSession, path: str, records: list[Row], wanted: set[int] | None = None) -> DataFrame | None:
-    """The newest rows of the wanted parts (all by default) as of the last of ``records``."""
-    if not records:
         return None
-    newest = {part: f"{path.rstrip('/')}/{r.folder}/_part={part}" for r in records for part in r.parts}
-    folders = [folder for part, folder in newest.items() if wanted is None or part in wanted]
-    columns = T.StructType.fromJson(json.loads(records[-1].columns))
-    return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
+    values = [c for c in rows.columns if c not in (*key, BATCH)]
+    newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), BATCH).alias("_newest"))
+    return newest.select(*key, "_newest.*")
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest committed state of a keyed table; None if nothing was committed."""
-    return _read_parts(spark, path, _records(spark, path))
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Writes a batch's changed rows into the folder of its number, over what a failed attempt may have left there.
 
-
-class KeyedTableSink:
-    """``foreachBatch`` sink that replaces rows by key in a Parquet table.
-
-    The table is split into ``part_count`` parts by a hash of the key, and a batch rewrites only the
-    parts that hold its keys, in a new folder that it then records in the commit log.
-    A replayed batch is merged into the state before it, so it counts once.  Batch 0 starts
-    from an empty table: a query with a new checkpoint over an old output replaces it.
-    Folders that no record of the last run names for any part may be removed when no reader uses them.
+    So a replayed batch counts once.  An output belongs to one checkpoint: a new one starts again at batch 0
+    and is refused an output that holds later batches.
     """
-
-    def __init__(self, path: str, key: list[str], part_count: int = 32):
-        self.path = path.rstrip("/")
-        self.key = key
-        self.part_count = part_count
-        self._log: list[Row] | None = None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self._log is None:
-            self._log = _records(spark, self.path)
-        run = self._log[-1].run if self._log else 0
-        before = [r for r in self._log if r.version < batch_id]
-        if not before:
-            run += 1
-        count = before[-1].part_count if before else self.part_count
-        part = F.pmod(F.xxhash64(*self.key), F.lit(count)).cast("int")
-        # The batch is read several times (its parts, keys and rows), so it is computed once.
-        rows = batch.withColumn("_part", part).persist()
-        parts = {r["_part"] for r in rows.select("_part").distinct().collect()}  # at most ``count``
-        merged = rows
-        current = _read_parts(spark, self.path, before, parts)
-        if current is not None:
-            kept = current.withColumn("_part", part).join(rows.select("_part", *self.key), ["_part", *self.key], "left_anti")
-            merged = kept.unionByName(rows)
-        folder = f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merged.repartition("_part").write.partitionBy("_part").parquet(f"{self.path}/{folder}")
-        rows.unpersist()
-        done = spark.createDataFrame([(run, batch_id, folder, sorted(parts), count, batch.schema.json())], RECORD)
-        done.coalesce(1).write.mode("append").json(f"{self.path}/{COMMITS}")
-        self._log = [*before, done.first()]
+    if batch_id == 0:
+        try:
+            used = not batch.sparkSession.read.parquet(path).where(F.col(BATCH) > 0).isEmpty()
+        except AnalysisException:
+            used = False
+        if used:
+            raise ValueError(f"{path} holds the output of another checkpoint; a new one needs a folder of its own")
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def _trigger(writer, every: str | None):
@@ -106,9 +60,9 @@ def _source(spark: SparkSession, table: str, landing: str, files_per_batch: int)
     )
 
 
-def _keyed(agg: DataFrame, output: str, checkpoint: str, key: list[str], every: str | None) -> StreamingQuery:
+def _keyed(agg: DataFrame, output: str, checkpoint: str, every: str | None) -> StreamingQuery:
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        KeyedTableSink(output, key)
+        lambda batch, batch_id: write_batch(batch, batch_id, output)
     )
     return _trigger(writer, every).start()
 
@@ -139,7 +93,7 @@ def sales_by_site_day(spark: SparkSession, landing: str, output: str, checkpoint
     daily = sales.groupBy("site_id", F.col("sale_date").alias("day")).agg(
         F.count("*").alias("sales"), F.sum("total_amount").alias("revenue")
     )
-    return _keyed(daily, output, checkpoint, ["site_id", "day"], every)
+    return _keyed(daily, output, checkpoint, every)
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
@@ -159,7 +113,7 @@ def salary_means(spark: SparkSession, landing: str, employee: DataFrame, output:
         .join(employee.select("employee_id").distinct(), "employee_id", "left_semi")
     )
     agg = pay.groupBy("employee_id").agg(F.sum("amount").alias("amount_sum"), F.count("amount").alias("amount_n"))
-    return _keyed(agg, output, checkpoint, ["employee_id"], every)
+    return _keyed(agg, output, checkpoint, every)
 
 
 def salary_means_result(table: DataFrame) -> DataFrame:
@@ -179,7 +133,7 @@ def interview_selection(spark: SparkSession, landing: str, output: str, checkpoi
     agg = iv.groupBy("application_id").agg(
         F.count("*").alias("interviews"), F.sum("score").alias("score_sum"), F.count("score").alias("scored")
     )
-    return _keyed(agg, output, checkpoint, ["application_id"], every)
+    return _keyed(agg, output, checkpoint, every)
 
 
 def selection_result(table: DataFrame, min_avg=70, min_rounds: int = 5) -> DataFrame:

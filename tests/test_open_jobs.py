@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -66,8 +67,8 @@ def test_selection_model_beats_majority_on_held_out_applications(spark):
 def test_duplicate_resolution_links_variants(spark, tmp_path):
     # Person rows made up for the test: humans under several spellings, and strangers who share an email or a name.
     rows = [
-        (1, "Ann Lee", None, None, None, None, None, None, None, None, "02134", "ann@x.test", ["555-0101"]),
-        (2, "  ANN   lee ", None, None, None, None, None, None, None, None, "02134-1111", None, None),
+        (1, "Ann Lee", None, None, None, None, "1 Elm St", None, None, None, "02134", "ann@x.test", ["555-0101"]),
+        (2, "  ANN   lee ", None, None, None, None, " 1 ELM St", None, None, None, "02134-1111", None, None),
         (3, "ann lee", None, None, None, None, None, None, None, None, None, " ANN@X.test ", []),
         (4, "Bob Stone", None, None, None, None, None, None, None, None, "99999", "bob@x.test", ["(617) 555-0199"]),
         (5, "Bob Stone", None, None, None, None, None, None, None, None, "11111", None, ["617.555.0199"]),
@@ -86,6 +87,21 @@ def test_duplicate_resolution_links_variants(spark, tmp_path):
                    8: (8, 3), 9: (8, 3), 10: (8, 3), 11: (11, 1), 12: (12, 1)}
 
 
+@pytest.mark.parametrize("one, other, together", [
+    # (name, email, phone, postcode) of two persons made up for the test.
+    (("Anna Miller", "anna@x.test", "555-0100", "10001"), ("Anna Schmidt", "anna@x.test", "555-0100", "10001"), True),
+    (("Katherine Jones", "kj@x.test", None, None), ("Catherine Jones", "kj@x.test", None, None), True),
+    (("Robert Brown", "rb@x.test", "555-0101", None), ("Robert J. Brown", "RB@x.test", "5550101", None), True),
+    (("John Smith", "john@x.test", "555-0102", "10001"), ("John Smith", "js@y.test", "555-0103", "10001"), False),
+    (("Miller, Anna", None, "555-0104", None), ("anna miller", None, "555 0104", None), True),
+    (("Anna Miller", "office@x.test", None, "10001"), ("Karl Schmidt", "office@x.test", None, "10001"), False),
+])
+def test_two_strong_pieces_of_evidence_link_persons(spark, one, other, together):
+    rows = [(i, name, *[None] * 8, postcode, email, [phone]) for i, (name, email, phone, postcode) in enumerate((one, other))]
+    db = Database(spark, "", {"person": spark.createDataFrame(rows, schema.SCHEMAS["person"])})
+    assert {r.cluster_size for r in person_duplicate_resolution(spark, db).collect()} == {2 if together else 1}
+
+
 def test_salary_outliers_flags_inflated_payments(spark, tmp_path):
     from corpdesk.plans.analytics import salary_outliers
 

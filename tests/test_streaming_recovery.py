@@ -14,18 +14,6 @@ def land(spark, rows, landing):
     spark.createDataFrame(rows, schema.SCHEMAS["employee_salary"]).coalesce(1).write.mode("append").parquet(landing)
 
 
-class FailOnce(jobs.KeyedTableSink):
-    """Writes the batch, then fails once before Spark can commit it, as a lost executor would."""
-
-    failed = False
-
-    def __call__(self, batch, batch_id):
-        super().__call__(batch, batch_id)
-        if batch_id == 1 and not FailOnce.failed:
-            FailOnce.failed = True
-            raise RuntimeError("made-up failure after the write")
-
-
 def test_keyed_sink_replay_is_idempotent(spark, tmp_path, monkeypatch):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     d = dt.date(2020, 1, 31)
@@ -34,11 +22,19 @@ def test_keyed_sink_replay_is_idempotent(spark, tmp_path, monkeypatch):
     land(spark, [(3, 11, d, Decimal("7.00")), (4, 11, d, Decimal("9.00")), (5, 10, d, None)], landing)
     employee = spark.createDataFrame([(10, None, None, None, None, None), (11, None, None, None, None, None)],
                                      schema.SCHEMAS["employee"])
-    monkeypatch.setattr(jobs, "KeyedTableSink", FailOnce)
+    write, failures = jobs.write_batch, iter([RuntimeError("made-up failure after the write")])
+
+    def failing_once(batch, batch_id, path):
+        """Writes the batch, then fails once before Spark can commit it, as a lost executor would."""
+        write(batch, batch_id, path)
+        if batch_id == 1 and (failure := next(failures, None)):
+            raise failure
+
+    monkeypatch.setattr(jobs, "write_batch", failing_once)
     with pytest.raises(StreamingQueryException):
         jobs.salary_means(spark, landing, employee, out, ckpt).awaitTermination()
     jobs.salary_means(spark, landing, employee, out, ckpt).awaitTermination()
-    got = {r.employee_id: r.avg_monthly_salary for r in jobs.salary_means_result(jobs.read_latest(spark, out)).collect()}
+    got = {r.employee_id: r.avg_monthly_salary for r in jobs.salary_means_result(jobs.read_latest(spark, out, ["employee_id"])).collect()}
     assert got == {10: Decimal("75.00"), 11: Decimal("8.00")}
 
 
@@ -57,35 +53,29 @@ def test_site_sales_count_every_late_row(spark, tmp_path):
     for rows in files:
         _land_sales(spark, rows, landing)
     jobs.sales_by_site_day(spark, landing, out, str(tmp_path / "ckpt")).awaitTermination()
-    got = {r.month.month: r.sales for r in jobs.monthly_from_daily(jobs.read_latest(spark, out)).collect()}
+    got = {r.month.month: r.sales for r in jobs.monthly_from_daily(jobs.read_latest(spark, out, ["site_id", "day"])).collect()}
     assert got == {1: 1, 2: 1, 5: 1, 6: 1}
 
 
-def test_batch_rewrites_only_the_parts_of_its_keys(spark, tmp_path):
+def test_newest_row_of_every_key(spark, tmp_path):
     out = str(tmp_path / "out")
-    sink = jobs.KeyedTableSink(out, ["k"], part_count=16)
-    sink(spark.range(200).selectExpr("id as k", "0 as v"), 0)
-    sink(spark.createDataFrame([(7, 1)], "k bigint, v int"), 1)
-    assert len(list((tmp_path / "out").glob("v=000000000000-*/_part=*"))) == 16
-    assert len(list((tmp_path / "out").glob("v=000000000001-*/_part=*"))) == 1
-    got = {r.k: r.v for r in jobs.read_latest(spark, out).collect()}
-    assert got == {k: int(k == 7) for k in range(200)}
+    assert jobs.read_latest(spark, out, ["k"]) is None
+    jobs.write_batch(spark.createDataFrame([], "k bigint, v int"), 0, out)
+    table = jobs.read_latest(spark, out, ["k"])
+    assert table.columns == ["k", "v"] and table.isEmpty()
+    jobs.write_batch(spark.range(200).selectExpr("id as k", "cast(0 as int) as v"), 1, out)
+    for _ in range(2):  # a replayed batch replaces itself
+        jobs.write_batch(spark.createDataFrame([(7, 1), (8, None)], "k bigint, v int"), 10, out)
+    got = {r.k: r.v for r in jobs.read_latest(spark, out, ["k"]).collect()}
+    assert got == {k: {7: 1, 8: None}.get(k, 0) for k in range(200)}
 
 
-def test_new_checkpoint_replaces_an_old_output(spark, tmp_path):
+def test_a_new_checkpoint_needs_its_own_output(spark, tmp_path):
     out, d = str(tmp_path / "out"), dt.date(2020, 1, 5)
-    # Sales made up for the test: two files for the first run, one for the second.
+    # Sales made up for the test.
     for sale in (1, 2):
-        _land_sales(spark, [(sale, None, None, d, Decimal("10.00"), 7)], str(tmp_path / "old"))
-    _land_sales(spark, [(3, None, None, d, Decimal("5.00"), 8)], str(tmp_path / "new"))
-    for run in ("old", "new"):
-        jobs.sales_by_site_day(spark, str(tmp_path / run), out, str(tmp_path / f"ckpt-{run}")).awaitTermination()
-    assert [(r.site_id, r.sales, r.revenue) for r in jobs.read_latest(spark, out).collect()] == [(8, 1, Decimal("5.00"))]
-
-
-def test_batches_without_rows_leave_an_empty_table(spark, tmp_path):
-    out = str(tmp_path / "out")
-    assert jobs.read_latest(spark, out) is None
-    jobs.KeyedTableSink(out, ["k"])(spark.createDataFrame([], "k bigint, v int"), 0)
-    table = jobs.read_latest(spark, out)
-    assert table.columns == ["k", "v"] and table.isEmpty()
+        _land_sales(spark, [(sale, None, None, d, Decimal("10.00"), 7)], str(tmp_path / "in"))
+    jobs.sales_by_site_day(spark, str(tmp_path / "in"), out, str(tmp_path / "first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.sales_by_site_day(spark, str(tmp_path / "in"), out, str(tmp_path / "second")).awaitTermination()
+    assert [(r.site_id, r.sales) for r in jobs.read_latest(spark, out, ["site_id", "day"]).collect()] == [(7, 2)]
