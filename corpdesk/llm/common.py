@@ -34,6 +34,17 @@ def labelled_sample(labels: DataFrame, key: str, label: str, rows: int) -> DataF
     ).limit(rows)
 
 
+def training_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int, longest: int = 100_000) -> DataFrame:
+    """(label, text) of at most ``rows`` labelled documents of at most ``longest`` bytes, so what a model learns from has a bound.
+
+    A key that several documents share gives one of them, the smallest text.  A null text is empty.
+    """
+    sample = labelled_sample(labels, key, label, rows)
+    texts = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("text")).where(F.octet_length("text") <= longest)
+    known = texts.join(F.broadcast(sample), "_key").groupBy("_key", "_label").agg(F.min("text").alias("text"))
+    return known.select(F.col("_label").alias("label"), "text")
+
+
 def text_slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of about ``limit`` characters; a longer text has a range of its own."""
     start = size = 0

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpdesk.llm.common import codepoints, labelled_sample, text_slices
+from corpdesk.llm.common import codepoints, training_texts, text_slices
 
 BUCKETS = 1 << 14
 ORDERS = (2, 3)
@@ -125,15 +125,12 @@ def identify_language(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
                       training_rows: int = 4_000) -> DataFrame:
     """All columns of ``docs`` and ``language``, ``language_score`` and ``language_accepted``.
 
-    The model learns from at most ``training_rows`` rows of ``labels`` (key and language),
-    chosen by a hash of their key.  ``language`` is the likeliest learned language, or ``und``
+    The model learns from at most ``training_rows`` texts of up to 100,000 bytes that ``labels`` (key and
+    language) covers, one per key and chosen by its hash.  ``language`` is the likeliest learned language, or ``und``
     with score 0 where the text is null or has no letter, or nothing could be learned.
     ``language_accepted`` is false for ``und`` and where the score lies below the calibrated rejection threshold.
     """
-    sample = labelled_sample(labels, key, label, training_rows)
-    chosen = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).where("text is not null").join(
-        F.broadcast(sample), "_key"
-    )
+    chosen = training_texts(docs, labels, key, text, label, training_rows)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -144,7 +141,7 @@ def identify_language(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
                 found.append((ids.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
             yield pd.DataFrame({"label": frame["label"], "ids": [x[0] for x in found], "shares": [x[1] for x in found]})
 
-    learned = chosen.select("text", F.col("_label").alias("label")).mapInPandas(
+    learned = chosen.mapInPandas(
         extract, "label string, ids array<int>, shares array<float>"
     ).toArrow().to_pandas()
     learned = learned[learned["ids"].map(len) > 0]

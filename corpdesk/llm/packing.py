@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from corpdesk.llm.byte_pairs import SPLIT, parse_ranks, read_file, words_apart
 from corpdesk.llm.common import Memo
 
-#: Counts above 256 are rounded up by less than one part in 128, so any table has at most a few thousand lengths.
-EXACT_BITS = 8
-
 
 @lru_cache(maxsize=2)
 def _word_lengths(ranks: bytes) -> tuple[Memo, Memo]:
@@ -45,42 +42,41 @@ def token_lengths(docs: DataFrame, ranks: str, text: str = "text", out: str = "n
     return docs.withColumn(out, count(F.col(text)))
 
 
-def rounded_length(length: Column) -> Column:
-    """The length itself up to 256, above that rounded up to a multiple of a power of two; at least 1."""
-    n = F.greatest(length.cast("long"), F.lit(1))
-    bits = F.greatest(F.length(F.bin(n)) - EXACT_BITS, F.lit(0))
-    unit = F.pow(F.lit(2.0), bits).cast("long")
-    return F.ceil(n / unit).cast("long") * unit
-
-
 def best_limits(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper limits of at most ``buckets`` length ranges for which the padding of all texts is least.
 
-    ``cost[j]`` is the least number of padded tokens for the j shortest lengths.  Each added
-    bucket tries every place for its lower end.  Ties take the shorter last bucket.
+    ``cost[j]`` is the least number of padded tokens for the j shortest lengths.  If the last bucket takes the
+    lengths from i on, the cost is cost[i] - texts[i] * length[j] and something that i has no part in: a line in
+    length[j], steeper for each i.  The lowest lines are kept in order, so each added bucket is one pass over the lengths.
     """
-    if not len(lengths):
-        return []
     order = np.argsort(lengths)
-    lengths, counts = lengths[order].astype(np.float64), counts[order].astype(np.float64)
-    texts = np.r_[0, np.cumsum(counts)]
+    lengths, texts = lengths[order].tolist(), [0, *np.cumsum(counts[order]).tolist()]
     n = len(lengths)
-    cost = np.r_[0, lengths * texts[1:]]
-    cuts = [np.zeros(n + 1, np.int64)]
+    cost, cuts = [0, *(length * held for length, held in zip(lengths, texts[1:]))], [[0] * (n + 1)]
     for _ in range(min(buckets, n) - 1):
-        new, cut = np.zeros(n + 1), np.zeros(n + 1, np.int64)
+        new, cut, lines, best = [0] * (n + 1), [0] * (n + 1), [], 0
         for j in range(1, n + 1):
-            tried = cost[:j] + lengths[j - 1] * (texts[j] - texts[:j])
-            cut[j] = j - 1 - int(np.argmin(tried[::-1]))
-            new[j] = tried[cut[j]]
+            i = j - 1
+            while len(lines) > 1:
+                a, b = lines[-2], lines[-1]
+                # b is of no use if i overtakes a before b does.
+                if (cost[i] - cost[a]) * (texts[b] - texts[a]) > (cost[b] - cost[a]) * (texts[i] - texts[a]):
+                    break
+                lines.pop()
+            lines.append(i)
+            best, length = min(best, len(lines) - 1), lengths[j - 1]
+            while best + 1 < len(lines) and cost[lines[best + 1]] - texts[lines[best + 1]] * length <= cost[lines[best]] - texts[lines[best]] * length:
+                best += 1
+            cut[j] = lines[best]
+            new[j] = cost[cut[j]] + length * (texts[j] - texts[cut[j]])
         cost = new
         cuts.append(cut)
     limits, j = [], n
     for cut in reversed(cuts):
         if not j:
             break
-        limits.append(int(lengths[j - 1]))
-        j = int(cut[j])
+        limits.append(lengths[j - 1])
+        j = cut[j]
     return limits[::-1]
 
 
@@ -92,27 +88,28 @@ def pack(docs: DataFrame, key: str = "doc_id", length: str = "n_tokens", buckets
     ``token_budget`` padded tokens, or one text where a single one is longer.  No text is cut or left out: null lengths
     count as 0, and texts of length 0 take one token.  Large buckets are filled in shards of about
     ``shard_texts`` texts told by a hash of the row, so no task sees a whole bucket; each shard
-    may leave one batch part full.  Repeated rows each get a slot.
+    may leave one batch part full.  Repeated rows each get a slot; an empty table stays empty.  Columns already called
+    ``bucket_length``, ``batch_id`` or ``slot`` are replaced.
     """
-    spark = docs.sparkSession
-    sized = docs.withColumn("_length", rounded_length(F.coalesce(F.col(length), F.lit(0))))
-    histogram = sized.groupBy("_length").count().toPandas()  # bounded by the rounding
-    lengths, counts = histogram["_length"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
-    limits = best_limits(lengths, counts, buckets)
-    if not limits:
-        return docs.select("*", F.lit(0).cast("long").alias("bucket_length"), F.lit("").alias("batch_id"), F.lit(0).alias("slot"))
-    bucket = np.searchsorted(limits, lengths)
-    held = np.bincount(bucket, counts, len(limits))
-    plan = spark.createDataFrame(
-        [(int(n), limits[b], int(-(-held[b] // shard_texts)), max(1, token_budget // limits[b])) for n, b in zip(lengths, bucket)],
-        "_length long, bucket_length long, _shards int, _texts int",
-    )
-    placed = sized.join(F.broadcast(plan), "_length").withColumn(
-        "_shard", F.pmod(F.xxhash64(F.col(key), F.monotonically_increasing_id()), F.col("_shards"))
-    )
-    row = F.row_number().over(Window.partitionBy("bucket_length", "_shard").orderBy(key, length)) - 1
-    batch = F.concat_ws("-", "bucket_length", "_shard", F.floor(F.col("_row") / F.col("_texts")))
-    return placed.withColumn("_row", row).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "bucket_length", batch.alias("batch_id"),
-        (F.col("_row") % F.col("_texts")).cast("int").alias("slot"),
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("bucket_length", "batch_id", "slot")]
+    rows = docs.select(F.struct(*kept).alias("row"), F.greatest(F.coalesce(F.col(length).cast("long"), F.lit(0)), F.lit(1)).alias("length"))
+    # One row per different length: texts of n tokens in all have at most sqrt(2n) different ones.
+    histogram = rows.groupBy("length").count().toPandas()
+    lengths, counts = histogram["length"].to_numpy(np.int64), histogram["count"].to_numpy(np.int64)
+    limits = best_limits(lengths, counts, buckets) or [1]
+    held = np.bincount(np.searchsorted(limits, lengths), counts, len(limits)).astype(np.int64)
+
+    def of_bucket(values: list[int]) -> Column:
+        chosen = F.lit(values[-1])
+        for limit, value in reversed(list(zip(limits[:-1], values))):
+            chosen = F.when(F.col("length") <= limit, F.lit(value)).otherwise(chosen)
+        return chosen
+
+    shards = of_bucket([max(1, int(-(-n // shard_texts))) for n in held])
+    placed = rows.withColumn("bucket_length", of_bucket(limits).cast("long")).withColumn(
+        "shard", F.pmod(F.xxhash64(f"row.{key}", F.monotonically_increasing_id()), shards)
     )
+    at = F.row_number().over(Window.partitionBy("bucket_length", "shard").orderBy(f"row.{key}", "length")) - 1
+    texts = of_bucket([max(1, token_budget // limit) for limit in limits])
+    batch = F.concat_ws("-", "bucket_length", "shard", F.floor(F.col("at") / texts))
+    return placed.withColumn("at", at).select("row.*", "bucket_length", batch.alias("batch_id"), (F.col("at") % texts).cast("int").alias("slot"))

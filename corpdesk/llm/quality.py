@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpdesk.llm.common import codepoints, labelled_sample, text_slices
+from corpdesk.llm.common import codepoints, training_texts, text_slices
 
 PASSAGE_WORDS = 64
 HIDDEN, ATTENTION = 16, 8
@@ -150,13 +150,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   training_rows: int = 6_000, out: str = "quality_score") -> DataFrame:
     """All columns of ``docs`` and the score ``out`` (0 to 1, higher: label 1 likelier).
 
-    Learns from at most ``training_rows`` labelled texts, chosen by a hash of their key;
-    whole texts are read in training and scoring.  A null text scores like an empty one,
+    Learns from at most ``training_rows`` labelled texts of up to 100,000 bytes, one per key and chosen by its
+    hash; whole texts are read in training and scoring.  A null text scores like an empty one,
     repeated rows get equal scores, and without labels of both kinds every text scores the
     share of label 1 (0.5 where there is no label at all).
     """
-    sample = labelled_sample(labels, key, label, training_rows)
-    chosen = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(sample), "_key")
+    chosen = training_texts(docs, labels, key, text, label, training_rows)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -166,7 +165,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                 bags = [x.astype(np.float32).ravel() for x in np.split(rows, np.cumsum(sizes)[:-1])]
                 yield pd.DataFrame({"label": frame["label"].iloc[start:end].to_numpy(), "passages": bags})
 
-    learned = chosen.select("text", F.col("_label").cast("int").alias("label")).mapInPandas(
+    learned = chosen.select("text", F.col("label").cast("int")).mapInPandas(
         extract, "label int, passages array<float>"
     ).toArrow().to_pandas()
     y = learned["label"].to_numpy(np.float64)
