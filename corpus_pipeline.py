@@ -21,35 +21,57 @@ from corpdesk.session import work_dir
 LEAST_QUALITY, MOST_TOXICITY = 0.3, 0.7
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row): documents with all their columns in one, out of the way of columns that operators add."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score, learned from the table ``labels``, is 0.3 or more."""
-    scored = score_quality(docs, table(spark, sf_dir, "labels"), out="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
+    """Documents whose quality score, learned from the table ``labels``, is 0.3 or more.
+
+    A null text is scored like an empty one, repeated rows fare alike, and an empty table stays empty.
+    """
+    scored = score_quality(whole_rows(docs), table(spark, sf_dir, "labels"), out="score")
+    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score, learned from the table ``labels``, is below 0.7."""
-    scored = score_toxicity(docs, table(spark, sf_dir, "labels"), out="_score")
-    return scored.where(F.col("_score") < MOST_TOXICITY).select(docs.columns)
+    """Documents whose toxicity score, learned from the table ``labels``, is below 0.7.
+
+    A null text is scored like an empty one, repeated rows fare alike, and an empty table stays empty.
+    """
+    scored = score_toxicity(whole_rows(docs), table(spark, sf_dir, "labels"), out="score")
+    return scored.where(F.col("score") < MOST_TOXICITY).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that of the smallest id.  Documents without an id stay."""
-    told = near_duplicate_documents(docs)
-    kept = told.where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return one.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """One document of each near-duplicate group: that of the smallest id, those without an id last.
+
+    Rows are told apart by a number of their own, so an id that several texts share costs none of them.
+    Repeated rows are copies, of which one stays.  Null and empty texts are copies of nothing and all stay.
+    """
+    path = work_dir(spark, "numbered-documents")
+    whole_rows(docs).withColumn("number", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_duplicate_documents(numbered.select("number", "text"), key="number").select("number", "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    kept = numbered.select("number", "doc_id").join(groups, "number").groupBy("component_id").agg(F.min(first)["number"].alias("number"))
+    return numbered.join(kept.select("number"), "number", "left_semi").select("row.*")
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret in their texts replaced by a mark and ``n_chars`` counted anew."""
-    scanned = scan_versions(docs, blob="_blob", spans="_spans")
-    clean = F.when(F.size("_spans") > 0, redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    return scanned.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, with every secret in their texts replaced by a mark and ``n_chars`` counted anew.
+
+    A null text stays null, repeated rows stay, and an empty table stays empty.
+    """
+    scanned = scan_versions(whole_rows(docs))
+    clean = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
+    row = F.col("row").withField("text", clean).withField("n_chars", F.length(clean).cast("long"))
+    return scanned.select(row.alias("row")).select("row.*").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training batch and slot of every document."""
+    """The training batch and slot of every document; null and empty texts take one token, repeated rows a slot each."""
     return packed_documents(docs)
 
 
