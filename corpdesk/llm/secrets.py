@@ -9,16 +9,16 @@ work is done by Spark's own text functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpdesk.session import work_dir
 
 #: Marks put around matches; in the text itself they are first replaced by OTHER, which no rule matches either.
 START, VALUE, END, OTHER = "\x01", "\x02", "\x03", "\x04"
-SPANS = "array<struct<start: int, kind_order: int, kind: string, end: int>>"
+#: ``covered`` is where the spans before this one end, 0 if there are none.
+SPANS = "array<struct<start: int, kind_order: int, kind: string, end: int, covered: int>>"
 
 
 @dataclass(frozen=True)
@@ -48,43 +48,54 @@ def marked_parts(text: Column, rule: Rule) -> Column:
     return F.split(F.regexp_replace(text, F.lit(f"({rule.lead})({rule.value})"), F.lit(f"{START}$1{VALUE}$2{END}")), START)
 
 
-def spans_of(parts: Column, rule: Rule, order: int) -> Column:
-    """Places of a rule's matches, from its marked parts; counted in characters from 0, the end exclusive."""
+def measured_parts(text: Column, rule: Rule, order: int) -> Column:
+    """Lengths of the text's parts: the one before all matches, and each match with what follows it."""
 
-    def step(state: Column, part: Column) -> Column:
+    def measure(part: Column, at: Column) -> Column:
         lead = F.length(F.substring_index(part, VALUE, 1))
         value = F.length(F.substring_index(part, END, 1)) - lead - 1
-        at = state["at"]
-        span = F.struct(at.alias("start"), F.lit(order).alias("kind_order"), F.lit(rule.kind).alias("kind"), (at + lead + value).alias("end"))
-        found = F.when(value >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct((at + F.length(part) - 2).alias("at"), found.cast(SPANS).alias("found"))
+        return F.struct(F.lit(order).alias("kind_order"), at.alias("part"), (F.length(part) - F.when(at > 0, 2).otherwise(0)).alias("length"),
+                        F.when((at > 0) & (value >= rule.least), lead + value).alias("size"))
 
-    begin = F.struct(F.length(parts[0]).alias("at"), F.array().cast(SPANS).alias("found"))
-    found = F.aggregate(F.slice(parts, 2, F.size(parts)), begin, step)["found"]
-    return F.when(F.size(parts) > 1, found).otherwise(F.array().cast(SPANS))
+    return F.transform(marked_parts(text, rule), measure)
 
 
-def with_secrets(texts: DataFrame, text: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``texts`` with ``spans``, all places of all rules by start and then by the rules' order, instead of the text."""
-    others = [F.col(f"`{c}`") for c in texts.columns if c != text]
-    clean = texts.select(*others, F.translate(F.coalesce(text, F.lit("")), START + VALUE + END, OTHER * 3).alias("_clean"))
-    parts = clean.select(*others, *[marked_parts(F.col("_clean"), rule).alias(f"_parts{i}") for i, rule in enumerate(rules)])
-    spans = [spans_of(F.col(f"_parts{i}"), rule, i) for i, rule in enumerate(rules)]
-    return parts.select(*others, F.array_sort(reduce(F.concat, spans)).alias("spans"))
+def with_secrets(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(blob, spans) of distinct contents (blob, content): the places of all rules by start and then by the rules' order.
 
+    Places follow from running sums over the lengths of the parts, so the work grows with the text and not with
+    the square of its matches.
+    """
+    clean = contents.select("blob", F.translate("content", START + VALUE + END, OTHER * 3).alias("clean"))
+    parts = F.flatten(F.array(*[measured_parts(F.col("clean"), rule, i) for i, rule in enumerate(rules)]))
+    rows = clean.select("blob", F.explode(parts).alias("p")).select("blob", "p.*").repartition("blob")
+    earlier = Window.partitionBy("blob", "kind_order").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("start", F.coalesce(F.sum("length").over(earlier), F.lit(0)).cast("int")).withColumn("end", F.col("start") + F.col("size"))
+    before = Window.partitionBy("blob").orderBy("start", "kind_order", "part").rowsBetween(Window.unboundedPreceding, -1)
+    told = placed.withColumn("covered", F.coalesce(F.max("end").over(before), F.lit(0)))
+    kind = F.element_at(F.array(*[F.lit(rule.kind) for rule in rules]), F.col("kind_order") + 1).alias("kind")
+    span = F.when(F.col("size").isNotNull(), F.struct("start", "kind_order", kind, "end", "covered"))
+    return told.groupBy("blob").agg(F.array_sort(F.collect_list(span)).cast(SPANS).alias("spans"))
+
+
+def redact(text: Column, spans: Column, mark: str = "[secret]", block: int = 1_024) -> Column:
+    """The text with every span replaced by ``mark``; spans that overlap or adjoin are replaced as one.
+
+    The text is cut into blocks once, and each stretch between spans is taken from the few blocks that it touches.
+    """
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans are replaced as one."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / block).cast("int")
+        touched = F.slice(blocks, first + 1, F.floor(end / block).cast("int") - first + 1)
+        return F.substring(F.array_join(touched, ""), start - first * block + 1, end - start)
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        apart = (span["start"] >= state["at"]) & ((span["start"] > state["at"]) | (state["at"] == 0))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    def joined(blocks: Column) -> Column:
+        opening = F.filter(spans, lambda s: (s["start"] > s["covered"]) | (s["covered"] == 0))
+        kept = F.transform(opening, lambda s: between(blocks, s["covered"], s["start"]))
+        rest = between(blocks, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+        return F.array_join(F.concat(kept, F.array(rest)), mark)
 
-    done = F.aggregate(spans, begin, step)
-    return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))), joined)[0]
 
 
 def scan_versions(versions: DataFrame, ledger: str | None = None, text: str = "text", rules: tuple[Rule, ...] = RULES,
@@ -104,13 +115,13 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, text: str = "t
     content = F.coalesce(F.col(text), F.lit(""))
     address = F.unhex(F.sha2(content.cast("binary"), 256))
     scanned = spark.read.schema(schema).parquet(ledger).where(F.col("rules") == rules_version).select("blob")
-    # One row stands for each new content; only addresses are shuffled to choose it.
+    # One row stands for each new content; only addresses are shuffled to choose it.  Repeated rows are equal and
+    # meet in one partition, where all but one go before the scan.
     row = F.xxhash64(*[c for c, kind in versions.dtypes if c != text and "map<" not in kind], F.lit(0))
     contents = versions.select(address.alias("blob"), row.alias("row"), content.alias("content"))
     unseen = contents.groupBy("blob").agg(F.min("row").alias("row")).join(scanned, "blob", "left_anti")
-    chosen = contents.join(unseen, ["blob", "row"], "left_semi")
-    entries = with_secrets(chosen.select("blob", "content"), "content", rules)
-    entries.select("blob", F.lit(rules_version).alias("rules"), "spans").write.mode("append").parquet(ledger)
+    chosen = contents.join(unseen, ["blob", "row"], "left_semi").dropDuplicates(["blob", "row"])
+    with_secrets(chosen.select("blob", "content"), rules).select("blob", F.lit(rules_version).alias("rules"), "spans").write.mode("append").parquet(ledger)
     found = spark.read.schema(schema).parquet(ledger).where((F.col("rules") == rules_version) & (F.size("spans") > 0))
     found = found.select(F.col("blob").alias("_found"), F.col("spans").alias("_places")).dropDuplicates(["_found"])
     joined = versions.withColumn(blob, address).join(found, F.col(blob) == F.col("_found"), "left")
