@@ -21,8 +21,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours are linked to the smallest of them."""
     linked = edges.join(_smallest_neighbour(edges), "a")
-    down = linked.where("b <> _m").select(F.col("b").alias("a"), F.col("_m").alias("b"))
-    return down.unionByName(linked.select("a", F.col("_m").alias("b"))).dropDuplicates()
+    # Both links come out of one pass over the joined rows; the smallest neighbour's link to itself is dropped.
+    links = F.explode(F.array(F.struct(F.col("a"), F.col("_m").alias("b")), F.struct(F.col("b").alias("a"), F.col("_m").alias("b"))))
+    return linked.select(links.alias("e")).select("e.a", "e.b").where("a <> b").dropDuplicates()
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
