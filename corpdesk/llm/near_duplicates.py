@@ -152,7 +152,7 @@ def _each_task(rows: DataFrame, compare) -> DataFrame:
         for frame in whole_groups(frames, "task"):
             bounds = group_bounds(frame["task"].to_numpy())
             for start, end in zip(bounds[:-1], bounds[1:]):
-                found = compare(frame.iloc[start:end])
+                found = compare(frame.iloc[start:end].sort_values("id"))  # so that tasks agree on the root, the smallest id
                 if found is not None:
                     yield found
 
