@@ -1,4 +1,4 @@
-"""Reports on how hiring runs: interviewers booked twice, unreadable grades, and how long jobs stay open."""
+"""Reports on how hiring runs: interviewers booked twice, unreadable grades, fair scores, and how long jobs stay open."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corpdesk.functions.dates import month_start
 from corpdesk.functions.grades import FINE_LETTERS, LEADING_INTEGER, fine_score
 from corpdesk.functions.text import folded
+from corpdesk.operators.two_way import two_way_effects
 from corpdesk.plans.selection import passes, pool_columns
 from corpdesk.sources.tables import as_database
 
@@ -54,6 +55,19 @@ def interview_grade_quality(spark: SparkSession, root) -> DataFrame:
     return seats.groupBy("employee_id", "month").agg(F.count("*").alias("grades"), *[F.avg(name).alias(name) for name in junk])
 
 
+def panel_adjusted_scores(spark: SparkSession, root) -> DataFrame:
+    """Per application: its mean interview score, and the score with the leniency of its interviewers taken out.
+
+    Each score counts once for every interviewer on the panel.  Leniencies are told apart through
+    interviewers who graded the same applications; among interviewers linked in this way they average 0.
+    """
+    graded = as_database(spark, root).distinct("interview", "interview_id", "application_id", "grade", "panel")
+    seats = graded.select("application_id", fine_score("grade").alias("score"), F.explode(F.array_distinct("panel")).alias("employee_id"))
+    return two_way_effects(seats, "application_id", "employee_id", "score").withColumnsRenamed(
+        {"mean": "mean_score", "effect": "adjusted_score"}
+    )
+
+
 def job_fill_time(spark: SparkSession, root, as_of: str = "2025-12-31", min_avg=70, min_rounds: int = 5) -> DataFrame:
     """The share of jobs still open after each number of days, jobs that are open on ``as_of`` counted up to then.
 
