@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpdesk.llm.common import Forest, group_bounds, whole_groups
+from corpdesk.llm.common import group_bounds, whole_groups
 from corpdesk.llm.dealing import deal, with_sizes
 from corpdesk.llm.lattice import cells
 from corpdesk.llm.vectors import matrix, usable_rows
@@ -23,6 +23,10 @@ from corpdesk.operators.components import connected_components
 from corpdesk.session import work_dir
 
 
+#: Pairs whose cells are looked up at once.
+PAIRS = 1 << 18
+
+
 @dataclass(frozen=True)
 class Lattice:
     """``tables`` independent projections, each to ``blocks`` times eight dimensions.
@@ -63,28 +67,55 @@ def meeting_cells(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return met
 
 
-def compare(group: pd.DataFrame, cell: int, least: float, lattice: Lattice) -> pd.DataFrame | None:
-    """Links of the vectors in one cell that meet in no earlier one: their number, and a root to join each vector to."""
-    vectors = matrix(group["vector"])
+def near_pairs(frame: pd.DataFrame, unit: np.ndarray, least: float, entries: int = 1 << 24) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs within each task of a frame sorted by task whose cosine is at least ``least``.
+
+    Tasks of one size are compared in one product of at most ``entries`` cosines, or of a single task.
+    """
+    bounds = group_bounds(frame["task"].to_numpy())
+    sizes, block, mixed = np.diff(bounds), frame["block"].to_numpy(), frame["mixed"].to_numpy()
+    for size in np.unique(sizes):
+        starts, step = bounds[:-1][sizes == size], max(entries // int(size) ** 2, 1)
+        for at in range(0, len(starts), step):
+            rows = starts[at:at + step, None] + np.arange(size)
+            near = np.triu(unit[rows] @ unit[rows].transpose(0, 2, 1) >= least, 1)
+            task, i, j = np.nonzero(near)
+            a, b = rows[task, i], rows[task, j]
+            wanted = ~mixed[a] | (block[a] != block[b])
+            yield a[wanted], b[wanted]
+
+
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes, the smallest node that it reaches by the links between ``a`` and ``b``."""
+    label = np.arange(n)
+    while True:
+        x, y = label[a], label[b]
+        apart = x != y
+        if not apart.any():
+            return label
+        np.minimum.at(label, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def compare(frame: pd.DataFrame, least: float, lattice: Lattice) -> Iterator[pd.DataFrame]:
+    """Links within the tasks of a frame that meet in no earlier cell: their number, and a root to join each vector to."""
+    vectors = matrix(frame["vector"])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    near = np.triu(unit @ unit.T >= least, 1)
-    if group["mixed"].iloc[0]:
-        block = group["block"].to_numpy()
-        near &= block[:, None] != block[None]
-    a, b = np.nonzero(near)
-    if not len(a):
-        return None
-    members = np.unique(np.r_[a, b])
-    keys = lattice.keys(unit[members])
-    first = meeting_cells(keys[np.searchsorted(members, a)], keys[np.searchsorted(members, b)]) == cell
-    a, b = a[first], b[first]
-    copies, ids = group["copies"].to_numpy(), group["id"].to_numpy()
-    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    forest = Forest(len(ids))
-    for x, y in zip(a.tolist(), b.tolist()):
-        forest.join(x, y)
-    held = links > 0
-    return pd.DataFrame({"id": ids[held], "links": links[held].astype(np.int64), "root": ids[forest.roots()][held]})
+    ids, first, who = np.unique(frame["id"].to_numpy(), return_index=True, return_inverse=True)
+    copies, cell = frame["copies"].to_numpy()[first], frame["cell"].to_numpy()
+    for a, b in near_pairs(frame, unit, least):
+        if not len(a):
+            continue
+        members = np.unique(who[np.r_[a, b]])
+        keys = lattice.keys(unit[first[members]])
+        x, y = np.searchsorted(members, who[a]), np.searchsorted(members, who[b])
+        here = np.concatenate([meeting_cells(keys[x[i:i + PAIRS]], keys[y[i:i + PAIRS]]) for i in range(0, len(x), PAIRS)]) == cell[a]
+        x, y, held = x[here], y[here], copies[members]
+        links = np.bincount(x, held[y], len(members)) + np.bincount(y, held[x], len(members))
+        linked = links > 0
+        yield pd.DataFrame({"id": ids[members][linked], "links": links[linked].astype(np.int64),
+                            "root": ids[members][smallest_linked(len(members), x, y)][linked]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = 0.95,
@@ -109,20 +140,16 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", vector: str
                 part = frame.iloc[start:start + 4_096]
                 raw = matrix(part["vector"])
                 keys = lattice.keys(raw / np.linalg.norm(raw, axis=1, keepdims=True)).reshape(len(part), -1)
-                at = np.repeat(np.arange(len(part)), keys.shape[1])
-                yield pd.DataFrame({"cell": keys.ravel(), "id": part["class"].to_numpy()[at], "copies": part["copies"].to_numpy()[at],
-                                    "vector": part["vector"].to_numpy()[at]})
+                yield pd.DataFrame({"cell": keys.ravel(), "id": np.repeat(part["class"].to_numpy(), keys.shape[1])})
 
-    placed = classes.select("class", "copies", "vector").mapInPandas(hashed, "cell long, id long, copies long, vector array<double>")
-    dealt = deal(with_sizes(placed, "cell"), "cell", "id", most)
+    # Cells are written once and without vectors; these join only where a cell holds company.
+    classes.select("class", "vector").mapInPandas(hashed, "cell long, id long").write.parquet(f"{folder}/cells")
+    met = with_sizes(spark.read.parquet(f"{folder}/cells"), "cell")
+    dealt = deal(met.join(classes.withColumnRenamed("class", "id"), "id"), "cell", "id", most)
 
     def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "task"):
-            bounds, cell = group_bounds(frame["task"].to_numpy()), frame["cell"].to_numpy()
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                found = compare(frame.iloc[start:end], cell[start], least, lattice)
-                if found is not None:
-                    yield found
+            yield from compare(frame, least, lattice)
 
     dealt.select("task", "cell", "id", "copies", "vector", "block", "mixed").mapInPandas(
         linked, "id long, links long, root long"

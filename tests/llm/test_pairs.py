@@ -60,9 +60,9 @@ def test_pairs_count_once_for_any_order_of_rows():
     assert (meeting_cells(keys[:400], keys[400:]) == meeting_cells(keys[400:], keys[:400])).all()
 
     placed = pd.DataFrame({"cell": keys.reshape(800, -1).tolist(), "id": range(800), "copies": 1, "vector": list(rows), "block": 0, "mixed": False})
-    groups = placed.explode("cell").groupby("cell")
-    found = [compare(g.sample(frac=1, random_state=i), cell, 0.95, lattice) for i, (cell, g) in enumerate(groups) if len(g) > 1]
-    links = pd.concat(found).groupby("id")["links"].sum().reindex(range(800), fill_value=0)
+    spread = placed.explode("cell").astype({"cell": "int64"}).sample(frac=1, random_state=3)
+    frame = spread.assign(task=spread["cell"]).sort_values("task", kind="stable", ignore_index=True)
+    links = pd.concat(compare(frame, 0.95, lattice)).groupby("id")["links"].sum().reindex(range(800), fill_value=0)
     met = np.zeros((800, 800), bool)
     a, b = np.nonzero(np.triu(unit @ unit.T >= 0.95, 1))
     met[a, b] = meeting_cells(keys[a], keys[b]) != 0
