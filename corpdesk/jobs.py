@@ -41,7 +41,7 @@ JOBS = {
         loading.load_typed_tables, loading.run_script_reports, loading.write_deduplicated_tables, forecasting.demand_forecast,
         baskets.products_bought_together, baskets.product_recommendations, departments.department_cost_and_revenue,
         assignments.department_spells, hierarchy.supervision_span_by_department, hiring.interviewer_clashes,
-        hiring.interview_grade_quality, hiring.job_fill_time, sales.customer_retention, sales.part_consumption_by_month,
-        sales.vendor_dependence, sales.sale_line_facts, view_refresh.write_views,
+        hiring.interview_grade_quality, hiring.job_fill_time, hiring.panel_adjusted_scores, sales.customer_retention,
+        sales.part_consumption_by_month, sales.vendor_dependence, sales.sale_line_facts, view_refresh.write_views,
         selection_model.selection_outcome_model, entity_resolution.person_duplicate_resolution)},
 }
