@@ -78,7 +78,7 @@ def test_lattice_points_are_the_nearest():
 
 def test_neighbours_by_inner_product(vectors):
     ids, rows = usable(vectors)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), k=10, data_block=50, query_block=20).toPandas()
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), k=10, data_block=50, query_block=20, at_once=7).toPandas()
     hits = 0
     for i, own in found.groupby("query_id"):
         products = rows @ rows[list(ids).index(i)]
