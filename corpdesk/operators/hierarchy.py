@@ -2,7 +2,7 @@
 
 Chains are resolved by pointer doubling: each round joins every unresolved employee
 with the state of the employee its pointer names, so a chain of length D needs about
-log2(D) rounds.  Each round's state is checkpointed to the shared checkpoint folder,
+log2(D) rounds.  Each round's state is a written table in the shared work folder,
 which keeps plans small and lets a lost executor recompute one round only.
 
 Cycles (self-supervision included) never resolve.  Subtree sizes are summed by a
@@ -19,13 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdesk.operators.children import employee_department_rows_of
-from corpdesk.session import checkpoint_dir
+from corpdesk.session import work_dir
 from corpdesk.sources.tables import as_database
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """The rows as a written table, whose size is that of its files.
+
+    A checkpoint keeps the size estimated for its joins, a product that gets twice as many digits with
+    every round until planning takes longer than the work.
+    """
+    path = work_dir(df.sparkSession, "hierarchy")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _edges(employee: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpdesk.operators.hierarchy import chains_of, subtree_sizes_of
+from corpdesk.operators.hierarchy import _cycle_nodes, _edges, _resolve_chains, chains_of, subtree_sizes_of
 
 SCHEMA = "employee_id bigint, person_id bigint, start_date date, end_date date, supervised_by bigint, " \
          "departments array<struct<department_id:bigint,start_date:date,end_date:date>>"
@@ -71,3 +71,10 @@ def test_matches_recursive_sql(spark, folder, fn, sql):
     root = data_dir(folder)
     got = fn(Database(spark, root).table("employee")).collect()
     assert_same_rows(got, duck_rows(root, sqltext.load("corpdesk.operators", sql)), f"{sql} on {folder}")
+
+
+def test_planning_does_not_slow_down_with_rounds(spark):
+    edges = _edges(make(spark, {i: i % 300 + 1 for i in range(1, 301)}))  # a single ring, which takes nine rounds
+    found = _cycle_nodes(edges, *_resolve_chains(edges))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
+    assert found.where("cycle_id = 1").count() == 300
