@@ -121,34 +121,12 @@ def _cycle_nodes(edges: DataFrame, state: DataFrame, unresolved: int) -> DataFra
 
 
 def _descendants(forest: DataFrame) -> DataFrame:
-    """(employee_id, below): number of descendants in a forest given as (employee_id, parent).
-
-    Doubling sums: after round k, ``below`` counts descendants within 2^k steps and
-    ``anc`` is the ancestor exactly 2^k steps up; the next round adds, for each node,
-    the counts of the nodes whose ``anc`` it is.
-    """
-    kids = forest.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("employee_id")).agg(
-        F.count("*").alias("_kids")
+    """(employee_id, below): number of descendants of each employee in a forest given as (employee_id, parent)."""
+    together = forest.select("employee_id", F.lit(None).cast("bigint").alias("department_id"))
+    below = _keyed_descendants(forest, together).drop("department_id")
+    return forest.select("employee_id").join(below, "employee_id", "left").select(
+        "employee_id", F.coalesce("below", F.lit(0)).cast("bigint").alias("below")
     )
-    nodes = _cut(forest.join(kids, "employee_id", "left").select(
-        "employee_id", F.col("parent").alias("anc"), F.coalesce("_kids", F.lit(0)).cast("bigint").alias("below")
-    ))
-    # In a forest of n nodes every ancestor pointer is null after log2(n) + 1 rounds.
-    rounds_left = nodes.count().bit_length() + 1
-    while nodes.where(F.col("anc").isNotNull()).limit(1).count() > 0:
-        if rounds_left == 0:
-            raise RuntimeError("the supervision forest still has a cycle")
-        rounds_left -= 1
-        sums = nodes.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("employee_id")).agg(
-            F.sum("below").alias("_add")
-        )
-        up = nodes.select(F.col("employee_id").alias("anc"), F.col("anc").alias("_anc2"))
-        nodes = _cut(
-            nodes.join(sums, "employee_id", "left").join(up, "anc", "left").select(
-                "employee_id", F.col("_anc2").alias("anc"), (F.col("below") + F.coalesce("_add", F.lit(0))).alias("below")
-            )
-        )
-    return nodes.select("employee_id", "below")
 
 
 def subtree_sizes_of(employee: DataFrame) -> DataFrame:
@@ -161,9 +139,9 @@ def subtree_sizes_of(employee: DataFrame) -> DataFrame:
     edges = _cut(_edges(employee))
     state, unresolved = _resolve_chains(edges)
     cycles = _cycle_nodes(edges, state, unresolved)
-    forest = edges.join(cycles.select("employee_id", F.lit(True).alias("_cyc")), "employee_id", "left").select(
+    forest = _cut(edges.join(cycles.select("employee_id", F.lit(True).alias("_cyc")), "employee_id", "left").select(
         "employee_id", F.when(F.col("_cyc").isNull(), F.col("parent")).alias("parent")
-    )
+    ))
     below = _descendants(forest)
     ring_size = below.join(cycles, "employee_id").groupBy("cycle_id").agg(F.sum(F.col("below") + 1).alias("_ring"))
     on_ring = cycles.join(ring_size, "cycle_id").select("employee_id", (F.col("_ring") - 1).alias("_ring_reports"))
@@ -189,7 +167,9 @@ def supervision_subtree_size(spark: SparkSession, root) -> DataFrame:
 def _keyed_descendants(forest: DataFrame, own: DataFrame) -> DataFrame:
     """(employee_id, department_id, below): descendants of each employee, counted per key that ``own`` gives them.
 
-    The doubling of :func:`_descendants`, with one sum per employee and key instead of one per employee.
+    Doubling sums: after round k, ``below`` counts descendants within 2^k steps and ``anc`` is the ancestor exactly
+    2^k steps up; the next round adds, for each employee, the counts of those whose ``anc`` it is.  Employees without
+    such an ancestor leave ``up``, so that they never meet in one task under a null.
     """
     up = _cut(forest.select("employee_id", F.col("parent").alias("anc")))
     sums = _cut(forest.where("parent is not null").join(own, "employee_id").groupBy(F.col("parent").alias("employee_id"), "department_id").agg(

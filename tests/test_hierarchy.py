@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpdesk.operators.hierarchy import _cycle_nodes, _edges, _resolve_chains, chains_of, subtree_sizes_of
+from corpdesk.operators.hierarchy import _cut, _cycle_nodes, _descendants, _edges, _resolve_chains, chains_of, subtree_sizes_of
 
 SCHEMA = "employee_id bigint, person_id bigint, start_date date, end_date date, supervised_by bigint, " \
          "departments array<struct<department_id:bigint,start_date:date,end_date:date>>"
@@ -78,3 +78,9 @@ def test_planning_does_not_slow_down_with_rounds(spark):
     found = _cycle_nodes(edges, *_resolve_chains(edges))
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 40
     assert found.where("cycle_id = 1").count() == 300
+
+
+def test_planning_of_descendant_counts_does_not_slow_down_with_depth(spark):
+    found = _descendants(_cut(_edges(make(spark, {i: i - 1 if i > 1 else None for i in range(1, 301)}))))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 60
+    assert {r.employee_id: r.below for r in found.collect()} == {i: 300 - i for i in range(1, 301)}
