@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdesk.operators.pairs import pair_counts
@@ -28,6 +32,29 @@ def products_bought_together(spark: SparkSession, root) -> DataFrame:
     return product_pairs(db).select("product_a", "product_b", "sales", lift.alias("lift"))
 
 
+def best_products(bought: list[np.ndarray], alike: pd.DataFrame, k: int) -> pd.DataFrame:
+    """(row, rank, product_id, score): for each set of products the ``k`` others that score highest, ties to the smaller id.
+
+    ``alike`` lists (bought, product_id, likeness) sorted by ``bought``.
+    """
+    row, product = np.repeat(np.arange(len(bought)), [len(x) for x in bought]), np.concatenate(bought)
+    known = alike["bought"].to_numpy()
+    start = np.searchsorted(known, product, "left")
+    count = np.searchsorted(known, product, "right") - start
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    ids, place = np.unique(alike["product_id"].to_numpy(), return_inverse=True)
+    pairs, which = np.unique(np.repeat(row, count) * len(ids) + place[at], return_inverse=True)
+    # Rounding keeps the order free of the sum's own order.
+    score = np.round(np.bincount(which, alike["likeness"].to_numpy()[at], len(pairs)), 9)
+    sold = np.isin(product, ids)
+    fresh = ~np.isin(pairs, row[sold] * len(ids) + np.searchsorted(ids, product[sold]))
+    pairs, score = pairs[fresh], score[fresh]
+    order = np.lexsort((pairs, -score, pairs // max(len(ids), 1)))
+    row, product, score = pairs[order] // max(len(ids), 1), ids[pairs[order] % max(len(ids), 1)], score[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row, "left") + 1
+    return pd.DataFrame({"row": row, "rank": rank, "product_id": product, "score": score})[rank <= k]
+
+
 def product_recommendations(spark: SparkSession, root, k: int = 10, neighbours: int = 30) -> DataFrame:
     """(customer_id, rank, product_id, score): up to ``k`` products for each customer that they have not bought.
 
@@ -43,13 +70,19 @@ def product_recommendations(spark: SparkSession, root, k: int = 10, neighbours:
     ).join(db.table("product").select("product_id"), "product_id", "left_semi")
     alike = top_k_per_group(both, "bought", "likeness", neighbours, salt_on="product_id", out="_rank").drop("_rank")
 
+    # At most the catalogue's products with their neighbours, however many customers and sales there are.
+    passed_on = alike.select("bought", "product_id", "likeness").toArrow().to_pandas().sort_values(["bought", "product_id"])
+
+    def suggested(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 1_000):
+                part = frame.iloc[start:start + 1_000]
+                best = best_products(part["bought"].tolist(), passed_on, k)
+                yield best.assign(customer_id=part["customer_id"].to_numpy()[best["row"]]).drop(columns="row")
+
+    # Candidates are scored customer by customer and never stored: they are many times the purchases.
     sales = db.table("sales_history").select("sale_id", "customer_id").dropna()
-    owned = db.table("sale_product").select("sale_id", "product_id").join(sales, "sale_id").select(
-        "customer_id", F.col("product_id").alias("bought")
-    ).dropDuplicates()
-    scored = owned.join(alike, "bought").groupBy("customer_id", "product_id").agg(F.sum("likeness").alias("score"))
-    fresh = scored.join(owned.withColumnRenamed("bought", "product_id"), ["customer_id", "product_id"], "left_anti")
-    # A customer's candidates are at most the catalogue.  Rounding keeps the order free of the sum's own order.
-    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), "product_id")
-    ranked = fresh.withColumn("score", F.round("score", 9)).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("customer_id", "rank", "product_id", "score")
+    owned = db.table("sale_product").select("sale_id", "product_id").dropna().join(sales, "sale_id").groupBy("customer_id").agg(
+        F.collect_set("product_id").alias("bought")
+    )
+    return owned.mapInPandas(suggested, "customer_id long, rank int, product_id long, score double")

@@ -1,6 +1,7 @@
 """Products bought together against counting all pairs, and recommendations against held-out purchases."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -43,3 +44,31 @@ def test_recommendations_beat_the_bestsellers(spark):
     best = known.groupBy("product_id").count().orderBy(F.desc("count")).limit(11).select("product_id")
     by_bestsellers = wanted.join(best, "product_id").count()  # up to 11 guesses each, as the first is mostly bought already
     assert hits > 2 * by_bestsellers, (hits, by_bestsellers, wanted.count())
+
+
+def test_recommendations_against_scoring_every_product_without_shuffling_candidates(spark):
+    rnd = random.Random(3)
+    sales = [(s, rnd.randrange(40)) for s in range(150)] + [(150, None), (0, 1)]
+    lines = [(s, p) for s in range(151) for p in rnd.sample(range(30), rnd.randrange(1, 5))] + [(0, None), (3, 7), (3, 7)]
+    db = Database(spark, "", {
+        "sales_history": spark.createDataFrame(sales, "sale_id long, customer_id long"),
+        "sale_product": spark.createDataFrame(lines, "sale_id long, product_id long"),
+        "product": spark.range(25).withColumnRenamed("id", "product_id"),
+    })
+    held, owned, expected = defaultdict(set), defaultdict(set), {}
+    for sale, product in lines:
+        if product is not None:
+            held[product].add(sale)
+            for _, customer in (x for x in sales if x[0] == sale and x[1] is not None):
+                owned[customer].add(product)
+    together = {(a, b): len(held[a] & held[b]) / (len(held[a]) * len(held[b])) ** 0.5 for a in held for b in held if a != b}
+    for customer, bought in owned.items():
+        scores = {p: round(sum(together.get((b, p), 0) for b in bought), 9) for p in range(25) if p in held and p not in bought}
+        best = sorted((-score, p) for p, score in scores.items() if score)[:4]
+        expected |= {(customer, rank): (p, -score) for rank, (score, p) in enumerate(best, 1)}
+    told = baskets.product_recommendations(spark, db, k=4)
+    plan = told._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "hashpartitioning(customer_id" in x and "product_id" in x.split("hashpartitioning(")[1].split(")")[0]]
+    rows = {(r.customer_id, r.rank): (r.product_id, r.score) for r in told.collect()}
+    assert rows.keys() == expected.keys()
+    assert all(rows[x][0] == expected[x][0] and abs(rows[x][1] - expected[x][1]) < 2e-9 for x in expected)
