@@ -87,28 +87,6 @@ def group_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1], True]) if len(values) else np.zeros(1, np.int64)
 
 
-class Forest:
-    """Union-find over the integers below ``n``."""
-
-    def __init__(self, n: int):
-        self.parent = list(range(n))
-
-    def root(self, x: int) -> int:
-        parent = self.parent
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    def join(self, x: int, y: int) -> bool:
-        """True if the two were apart; the smaller root stays."""
-        x, y = self.root(x), self.root(y)
-        self.parent[max(x, y)] = min(x, y)
-        return x != y
-
-    def roots(self) -> np.ndarray:
-        return np.fromiter((self.root(x) for x in range(len(self.parent))), np.int64, len(self.parent))
-
-
 class Memo(dict):
     """A dictionary that computes missing values and starts afresh beyond ``limit`` entries, which bounds its memory."""
 

@@ -13,8 +13,9 @@ so that trees and tokens together miss about five in a million.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpdesk.llm.common import Forest, Memo, group_bounds, text_slices, whole_groups
+from corpdesk.llm.common import group_bounds, text_slices, whole_groups
 from corpdesk.llm.dealing import deal, with_sizes
 from corpdesk.operators.components import connected_components
 from corpdesk.session import work_dir
@@ -48,33 +49,64 @@ class Join:
     margin: float = 0.24
 
 
+#: Bytes that end a word, masks of the first bytes of eight, odd numbers that mix bits, and the length from which a word is hashed on its own.
+BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xD1B54A32D192ED03], np.uint64)
+LONG_WORD = 64
+
+
+@cache
 def _multipliers(count: int) -> np.ndarray:
     return np.random.default_rng(17).integers(1, 1 << 63, count, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: list[str], words: int, known: Memo) -> Iterator[np.ndarray]:
-    """The sorted distinct 64-bit shingle hashes of each text; A-Z is folded and words end at ASCII white space.
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of the texts, and the place at which the words of each text start, and those of the last end.
 
-    A text of fewer words is one shingle, and one without words has none.
+    A-Z is folded and words end at ASCII white space.  All words are hashed together, eight bytes at a time.
     """
-    weights = _multipliers(words)
-    for text in texts:
-        found = text.encode("utf-8", "replace").lower().split()
-        hashes = np.fromiter(map(known.__getitem__, found), np.uint64, len(found))
-        if not len(hashes):
-            yield hashes
-            continue
-        n = max(len(hashes) - words + 1, 1)
-        mixed = np.zeros(n, np.uint64)
-        for i in range(min(words, len(hashes))):
-            mixed = (mixed ^ hashes[i:i + n]) * weights[i]
-            mixed ^= mixed >> np.uint64(31)
-        yield np.unique(mixed)
+    encoded = [text.encode("utf-8", "replace").lower() for text in texts]
+    data = b" ".join([b"", *encoded, b" " * 8])
+    inside = ~BLANK[np.frombuffer(data, np.uint8)]
+    turns = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, lengths = turns[::2], turns[1::2] - turns[::2]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # the eight bytes from each place on
+    hashes = lengths.astype(np.uint64) * MIXERS[0]
+    for at in range(0, min(int(lengths.max(initial=0)), LONG_WORD), 8):
+        longer = np.flatnonzero(lengths > at)
+        mixed = (hashes[longer] ^ (eight[starts[longer] + at] & FIRST_BYTES[np.minimum(lengths[longer] - at, 8)])) * MIXERS[0]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * MIXERS[1]
+        hashes[longer] = mixed ^ (mixed >> np.uint64(29))
+    for i in np.flatnonzero(lengths > LONG_WORD).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:starts[i] + lengths[i]])
+    return hashes, np.searchsorted(starts, np.cumsum([1, *(len(e) + 1 for e in encoded)]))
+
+
+def shingle_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The hash of each run of ``words`` words; fewer words are one run, and none have none."""
+    n = max(len(hashes) - words + 1, min(len(hashes), 1))
+    mixed = np.zeros(n, np.uint64)
+    for i, weight in enumerate(_multipliers(words)[:len(hashes)]):
+        mixed = (mixed ^ hashes[i:i + n]) * weight
+        mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def shingle_sets(texts: list[str], words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct 64-bit shingle hashes of each text."""
+    for first, last in text_slices(texts):
+        hashes, bounds = word_hashes(texts[first:last])
+        runs = shingle_hashes(hashes, words)
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            own = np.sort(runs[start:end - words + 1] if end - start >= words else shingle_hashes(hashes[start:end], words))
+            yield own[np.append(own[:1] == own[:1], own[1:] != own[:-1])]
 
 
 def minwise(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     """The least value of each of several hashes over a set that is not empty."""
-    return (np.multiply.outer(multipliers, shingles).min(1) >> np.uint64(32)).astype(np.uint32)
+    least = [np.multiply.outer(multipliers, shingles[i:i + 65_536]).min(1) for i in range(0, len(shingles), 65_536)]
+    return (np.min(least, axis=0) >> np.uint64(32)).astype(np.uint32)
 
 
 def _mix(node: np.ndarray, token: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -97,64 +129,65 @@ def branch(node: np.ndarray, tokens: np.ndarray, branches: int) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def alike(tokens: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each row, the later rows that agree with it in a share of ``least`` of the tokens, and the shares."""
-    columns = np.ascontiguousarray(tokens.T)
-    for i in range(len(tokens) - 1):
-        share = (columns[:, i + 1:] == columns[:, i:i + 1]).view(np.uint8).sum(0, dtype=np.uint16) / len(columns)
-        later = np.flatnonzero(share >= least)
-        if len(later):
-            yield i, later + i + 1, share[later]
-
+def connected(tokens: np.ndarray, least: float, linked: Callable[[int, int], bool] | None = None) -> np.ndarray:
+    """For each row, the first row that it is connected with, by way of any others.
 
-def unpack(column: pd.Series) -> np.ndarray:
+    Two rows are linked if they agree in a share of ``least`` of the tokens, and are ``linked`` where that is given.
+    A row that has been reached is never looked at again, so a crowd of copies costs little more than one comparison each.
+    """
+    first, rest, columns = np.arange(len(tokens)), np.arange(len(tokens)), np.ascontiguousarray(tokens.T)
+    reached: list[int] = []
+    while len(rest):
+        if not reached:
+            start, rest, columns = int(rest[0]), rest[1:], columns[:, 1:]
+            reached.append(start)
+        i = reached.pop()
+        share = (columns == tokens[i][:, None]).view(np.uint8).sum(0, dtype=np.uint16) / tokens.shape[1]
+        near = np.flatnonzero(share >= least)
+        if linked and len(near):
+            near = near[[linked(i, j) for j in rest[near].tolist()]]
+        if len(near):
+            first[rest[near]] = start
+            reached += rest[near].tolist()
+            rest, columns = np.delete(rest, near), np.delete(columns, near, axis=1)
+    return first
+
+
+def unpack(column: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(len(column), -1)
 
 
-def cluster(group: pd.DataFrame, join: Join) -> pd.DataFrame | None:
-    """Joins the sets of one node that agree in enough tokens: each to a root among them."""
-    forest, ids, joined = Forest(len(group)), group["id"].to_numpy(), False
-    for i, later, _ in alike(unpack(group["tokens"]), join.similar - join.margin):
-        for j in later.tolist():
-            joined |= forest.join(i, j)
-    if not joined:
-        return None
-    roots = forest.roots()
-    moved = roots != np.arange(len(roots))
-    return pd.DataFrame({"id": ids[moved], "root": ids[roots[moved]]})
+def cluster(tokens: np.ndarray, join: Join) -> np.ndarray:
+    """Joins the sets of one node that agree in enough tokens: the place of a root among them for each."""
+    return connected(unpack(tokens), join.similar - join.margin)
 
 
-def confirm(group: pd.DataFrame, join: Join, known: Memo, multipliers: np.ndarray) -> pd.DataFrame | None:
-    """Links documents of one cluster whose full sets are similar enough, as a root for each.
+def confirm(texts: np.ndarray, join: Join) -> np.ndarray:
+    """Links documents of one cluster whose full sets are similar enough: the place of a root among them for each."""
+    sets = list(shingle_sets(texts.tolist(), join.words))
+    roots, held = np.arange(len(sets)), np.flatnonzero([len(s) > 0 for s in sets])
+    if len(held) < 2:
+        return roots
+    sets, percent = [sets[i] for i in held], round(100 * join.similar)
+
+    def similar(i: int, j: int) -> bool:
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common)
+
+    tokens = np.stack([minwise(s, _multipliers(join.tokens)) for s in sets])
+    roots[held] = held[connected(tokens, join.similar - join.margin, similar)]
+    return roots
+
+
+def _each_task(rows: DataFrame, column: str, compare: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(id, root) of the rows that ``compare`` joins to another row of their task."""
 
-    Pairs already connected need no look, so a group of copies costs one comparison per copy.
-    """
-    sets = list(shingle_sets(group["text"].tolist(), join.words, known))
-    held = np.array([len(s) > 0 for s in sets])
-    sets, ids = [s for s in sets if len(s)], group["id"].to_numpy()[held]
-    if len(sets) < 2:
-        return None
-    forest = Forest(len(sets))
-    percent = round(100 * join.similar)
-    for i, later, share in alike(np.stack([minwise(s, multipliers) for s in sets]), join.similar - join.margin):
-        for j in later[np.argsort(-share, kind="stable")].tolist():
-            if forest.root(i) != forest.root(j):
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
-                    forest.join(i, j)
-    roots = forest.roots()
-    moved = roots != np.arange(len(roots))
-    return pd.DataFrame({"id": ids[moved], "root": ids[roots[moved]]}) if moved.any() else None
-
-
-def _each_task(rows: DataFrame, compare) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, "task"):
-            bounds = group_bounds(frame["task"].to_numpy())
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                found = compare(frame.iloc[start:end].sort_values("id"))  # so that tasks agree on the root, the smallest id
-                if found is not None:
-                    yield found
+            frame = frame.sort_values(["task", "id"])  # so that tasks agree on the root, the smallest id
+            ids, values, bounds = frame["id"].to_numpy(), frame[column].to_numpy(), group_bounds(frame["task"].to_numpy())
+            roots = np.concatenate([ids[start:end][compare(values[start:end])] for start, end in zip(bounds[:-1], bounds[1:])])
+            yield pd.DataFrame({"id": ids, "root": roots})[roots != ids]
 
     return rows.mapInPandas(run, "id long, root long")
 
@@ -176,15 +209,12 @@ def near_duplicate_documents(docs: DataFrame, key: str = "doc_id", text: str = "
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     def summed_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Memo(xxhash.xxh3_64_intdigest)
         for frame in frames:
-            texts = frame["text"].tolist()
-            for start, end in text_slices(texts):
-                rows = [
-                    (len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), minwise(s, multipliers).tobytes()) if len(s) else (0, b"", b"")
-                    for s in shingle_sets(texts[start:end], join.words, known)
-                ]
-                yield pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens"]).assign(id=frame["id"].array[start:end])
+            rows = [
+                (len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), minwise(s, multipliers).tobytes()) if len(s) else (0, b"", b"")
+                for s in shingle_sets(frame["text"].tolist(), join.words)
+            ]
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "tokens"]).assign(id=frame["id"].array)
 
     plain = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     sets = written(plain.mapInPandas(summed_up, "id long, n_shingles long, digest binary, tokens binary"), "sets")
@@ -214,7 +244,7 @@ def near_duplicate_documents(docs: DataFrame, key: str = "doc_id", text: str = "
         # A node that keeps over half of its parent's sets holds copies, which no token tells apart.
         done = F.lit(level == join.depth) | (F.col("group_size") <= join.leaf) | (F.col("group_size") * 2 > F.col("parent_size"))
         ready = deal(nodes.where(done), "node", "id", join.leaf).select("task", "id", "tokens")
-        pairs = written(_each_task(ready, lambda group: cluster(group, join)), f"alike-{level}")
+        pairs = written(_each_task(ready, "tokens", lambda tokens: cluster(tokens, join)), f"alike-{level}")
         found = pairs if found is None else found.unionByName(pairs)
         large = nodes.where(~done).select("node", "id", "tokens", F.col("group_size").alias("parent_size"))
         if large.isEmpty():
@@ -223,9 +253,8 @@ def near_duplicate_documents(docs: DataFrame, key: str = "doc_id", text: str = "
 
     clusters = connected_components(found, "id", "root").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     clustered = written(with_sizes(plain.where("text <> ''").join(clusters.hint("merge"), "id"), "cluster"), "clusters")
-    known = Memo(xxhash.xxh3_64_intdigest)
     ready = deal(clustered, "cluster", "id", join.leaf // 2).select("task", "id", "text")
-    links = _each_task(ready, lambda group: confirm(group, join, known, multipliers))
+    links = _each_task(ready, "text", lambda texts: confirm(texts, join))
     components = connected_components(links, "id", "root")
     named = classes.join(components, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     told = sets.select("id", "n_shingles", "digest").join(named, "digest", "left")

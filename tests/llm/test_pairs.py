@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpdesk.llm.lattice import STEPS, nearest_points
-from corpdesk.llm.near_duplicates import Join, near_duplicate_documents
+from corpdesk.llm.near_duplicates import Join, connected, near_duplicate_documents, word_hashes
 from corpdesk.llm.nearest import nearest_neighbours
 from corpdesk.llm.vector_dedup import Lattice, compare, meeting_cells, near_duplicate_vectors
 
@@ -100,6 +100,24 @@ def test_token_filter_misses_no_more_than_the_trees():
     assert missed <= (1 - join.similar) ** join.trees
 
 
+def test_a_crowd_of_copies_takes_one_comparison_each():
+    rng = np.random.default_rng(2)
+    tokens = rng.integers(0, 1 << 30, (500, 80), np.uint32)
+    tokens[100:] = np.where(rng.random((400, 80)) < 0.9, tokens[100], tokens[100:])
+    share = (tokens[:, None] == tokens[None]).mean(2)
+    asked = []
+    assert connected(tokens, 0.51, lambda i, j: not asked.append((i, j))).tolist() == components(500, np.argwhere(share >= 0.51))
+    assert len(asked) == 399
+
+
+def test_equal_words_have_equal_hashes():
+    texts = ["The cat", "", " \n", "a\x0bthe\tCAT a\0 \0 " + "q" * 70, "\u00e9 \u00c9 " + "q" * 64 + " " + "Q" * 70]
+    hashes, bounds = word_hashes(texts)
+    assert np.diff(bounds).tolist() == [len(t.encode().split()) for t in texts]
+    words = [w for t in texts for w in t.encode().lower().split()]
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+
+
 @pytest.mark.parametrize("leaf", [1_000, 10])
 def test_document_links_equal_all_pairs(spark, leaf):
     chance = random.Random(9)
