@@ -17,10 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpdesk.llm.common import Memo, codepoints, training_texts, text_slices
+from corpdesk.llm.common import Memo, codepoints, text_slices
+from corpdesk.session import work_dir
 
 SYMBOLS = 27  # the gap between words, then a to z
 MIN_RUN = 3  # a letter written this often in a row is drawn out
@@ -38,6 +41,8 @@ SUBSTITUTED, REPEATED = 1.0, 0.5
 PARTED = 1.0
 #: What an unknown word costs more than its letters, and the length beyond which no word is looked up.
 UNKNOWN, LONGEST = 2.3, 24
+#: A word that fewer than one in this many texts hold is unknown: among many texts, misspellings repeat as well.
+RARE = 2_500
 #: Accented letters count as their base letters in the character model.
 ACCENTS = {"a": "àáâãäå", "c": "ç", "e": "èéêë", "i": "ìíîï", "n": "ñ", "o": "òóôõö", "u": "ùúûü", "y": "ýÿ"}
 
@@ -97,13 +102,6 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
     return np.log(three)
 
 
-def known_words(samples: list[np.ndarray], least: int = 3) -> dict[int, float]:
-    """Log share of each hashed feature that at least ``least`` texts hold, whole words among them."""
-    ids, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *samples]), return_counts=True)
-    often = counts >= least
-    return dict(zip(ids[often].tolist(), np.log(counts[often] / counts.sum()).tolist()))
-
-
 def word_gain(word: str, model: np.ndarray, known: dict[int, float]) -> float:
     """What the log probability of a word gains over that of its letters by being known; negative if it is not."""
     share = known.get(zlib.crc32(word.encode("utf-8", "replace")) % SPACE) if len(word) <= LONGEST else None
@@ -209,68 +207,96 @@ class FeatureReader:
         return set().union(*map(self.tokens.__getitem__, tokens))
 
 
-def fit(samples: list[np.ndarray], labels: np.ndarray, features: int, steps: int = 300) -> tuple[dict[int, float], float]:
-    """Logistic weights of the ``features`` hashed features that tell the labels apart best, and the bias.
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> DataFrame:
+    """(label, text) of every labelled document, the label 0 or 1.
+
+    A key that several documents share gives one of them, the smallest text.  A null text is empty.
+    """
+    told = labels.select(F.col(key).alias("_key"), (F.col(label).cast("int") != 0).cast("int").alias("label")).dropna()
+    texts = docs.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("text"))
+    one = texts.join(told.groupBy("_key").agg(F.max("label").alias("label")), "_key").groupBy("_key", "label").agg(F.min("text").alias("text"))
+    return one.select("label", "text")
+
+
+def feature_counts(texts: DataFrame, model: np.ndarray) -> DataFrame:
+    """(feature, zeros, ones): how many texts of either label hold each hashed feature."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader, held = FeatureReader(model), np.zeros((2, SPACE), np.int32)
+        for frame in frames:
+            for label, text in zip(frame["label"].tolist(), frame["text"]):
+                held[label, list(reader.features(text))] += 1
+        found = np.flatnonzero(held.any(0))
+        for part in np.array_split(found, len(found) // 100_000 + 1):
+            yield pd.DataFrame({"feature": part, "zeros": held[0, part], "ones": held[1, part]})
+
+    parts = texts.mapInPandas(count, "feature int, zeros long, ones long")
+    return parts.groupBy("feature").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+
+
+def known_words(counts: DataFrame, texts: int) -> dict[int, float]:
+    """Log share of each hashed feature that at least three texts hold, and one in ``RARE``; whole words among them."""
+    often = counts.select("feature", (F.col("zeros") + F.col("ones")).alias("n"))
+    total = often.agg(F.sum("n")).first()[0]
+    return {x: math.log(n / total) for x, n in often.where(F.col("n") >= max(3, texts / RARE)).collect()}
+
 
-    A feature is kept if at least three texts of label 1 hold it and it is over four times
-    as frequent there.  Fewer than two labels give no weights and the share of label 1.
+def telling_features(counts: DataFrame, negative: int, positive: int, features: int) -> list[int]:
+    """The ``features`` hashed features that tell the labels apart best, in order.
+
+    A feature is kept if at least three texts of label 1 hold it and it is over four times as frequent there.
     """
-    positive = max(int(labels.sum()), 0)
-    negative = len(labels) - positive
-    prior = math.log((positive + 0.5) / (negative + 0.5))
-    if not positive or not negative:
-        return {}, prior
-    ids, ones = np.unique(np.concatenate([s for s, y in zip(samples, labels) if y]), return_counts=True)
-    ids, ones = ids[ones >= 3], ones[ones >= 3]
-    other, count = np.unique(np.concatenate([s for s, y in zip(samples, labels) if not y]), return_counts=True)
-    zeros = np.zeros(len(ids))
-    zeros[np.isin(ids, other, assume_unique=True)] = count[np.isin(other, ids, assume_unique=True)]
-    gain = np.log((ones + 0.5) / (positive + 1)) - np.log((zeros + 0.5) / (negative + 1))
-    order = np.argsort(-gain * ones, kind="stable")
-    kept = ids[order[gain[order] > math.log(4)][:features]]
-    if not len(kept):
-        return {}, prior
-    kept.sort()
-    rows, cols = [], []
-    for i, s in enumerate(samples):
-        hit = np.flatnonzero(np.isin(kept, s, assume_unique=True))
-        rows.append(np.full(len(hit), i))
-        cols.append(hit)
-    row, col = np.concatenate(rows), np.concatenate(cols)
-    weights, bias = np.zeros(len(kept)), prior
-    speed_w, speed_b = np.full(len(kept), 1e-8), 1e-8
-    for _ in range(steps):  # full-batch gradient steps, scaled per weight
-        z = np.bincount(row, weights[col], len(labels)) + bias
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
-        gradient = np.bincount(col, error[row], len(kept)) + 0.1 * weights
-        speed_w, speed_b = speed_w + gradient**2, speed_b + error.sum() ** 2
-        weights = weights - 0.5 * gradient / np.sqrt(speed_w)
-        bias -= 0.5 * error.sum() / math.sqrt(speed_b)
-    return {int(k): float(w) for k, w in zip(kept, weights)}, float(bias)
+    gain = F.log((F.col("ones") + 0.5) / (positive + 1)) - F.log((F.col("zeros") + 0.5) / (negative + 1))
+    best = counts.where("ones >= 3").where(gain > math.log(4)).orderBy((gain * F.col("ones")).desc(), "feature").limit(features)
+    return sorted(x.feature for x in best.select("feature").collect())
+
+
+def training_rows(texts: DataFrame, kept: list[int], model: np.ndarray, known: dict[int, float]) -> DataFrame:
+    """(label, places, weight): which of the ``kept`` features texts hold, by their places, and how many texts are alike in that."""
+    places = {x: i for i, x in enumerate(kept)}
+
+    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reader = FeatureReader(model, places, known)
+        for frame in frames:
+            found = [sorted(places[x] for x in reader.features(t)) for t in frame["text"]]
+            yield pd.DataFrame({"label": frame["label"].astype("float64"), "places": found})
+
+    return texts.mapInPandas(extract, "label double, places array<int>").groupBy("label", "places").agg(F.count("*").cast("double").alias("weight"))
+
+
+def fit(rows: DataFrame, features: int, texts: int) -> tuple[np.ndarray, float]:
+    """Logistic weights of the features over all training rows, and the bias."""
+    vector = F.udf(lambda at: Vectors.sparse(features, at, [1.0] * len(at)), VectorUDT())
+    penalty = 0.1 / texts  # the same in all for any number of texts
+    learner = LogisticRegression(featuresCol="held", labelCol="label", weightCol="weight", regParam=penalty, standardization=False, tol=1e-8)
+    learned = learner.fit(rows.select("label", "weight", vector("places").alias("held")))
+    return learned.coefficients.toArray(), float(learned.intercept)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   training_rows: int = 8_000, features: int = 4_096, out: str = "toxicity") -> DataFrame:
+                   features: int = 4_096, out: str = "toxicity") -> DataFrame:
     """All columns of ``docs`` and the score ``out`` (0 to 1, higher: label 1 likelier).
 
-    The character model counts every text.  The word model learns from at most
-    ``training_rows`` labelled texts of up to 100,000 bytes, one per key and chosen by its hash; labels without a text, without
-    a key or null are ignored.  A null text scores like an empty one.  Repeated rows get
+    The character model counts every text, and the word model learns from every labelled text, one
+    per key; labels without a text, without a key or null are ignored.  A null text scores like an empty one.  Repeated rows get
     equal scores, an empty table gives none, and with one label only every text gets that label's share.
     """
-    model = letter_model(trigram_counts(docs, text))
-    chosen = training_texts(docs, labels, key, text, label, training_rows)
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "toxicity")
 
-    def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = FeatureReader(model)
-        for frame in frames:
-            found = [np.fromiter(reader.features(t), np.int32) for t in frame["text"]]
-            yield pd.DataFrame({"label": frame["label"], "features": found})
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    learned = chosen.select("text", F.col("label").cast("int")).mapInPandas(extract, "label int, features array<int>").toArrow().to_pandas()
-    samples = [np.unique(x) for x in learned["features"]]
-    weights, bias = fit(samples, learned["label"].to_numpy(np.float64), features)
-    known = known_words(samples)
+    model = letter_model(trigram_counts(docs, text))
+    texts = written(labelled_texts(docs, labels, key, text, label), "texts")
+    negative, positive = texts.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    weights, bias, known = {}, math.log((positive + 0.5) / (negative + 0.5)), {}
+    if negative and positive:
+        counts = written(feature_counts(texts, model), "counts")
+        known, kept = known_words(counts, negative + positive), telling_features(counts, negative, positive, features)
+        if kept:
+            found, bias = fit(written(training_rows(texts, kept, model, known), "rows"), len(kept), negative + positive)
+            weights = dict(zip(kept, found.tolist()))
 
     @F.pandas_udf("double")
     def score(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
