@@ -26,6 +26,10 @@ from corpdesk.session import work_dir
 from corpdesk.sources.tables import Database, as_database
 
 
+#: Rows whose keys one task counts.
+ROWS_PER_TASK = 1_000_000
+
+
 def row_key(*cols) -> Column:
     """Key values as text joined by ','; a missing value leaves its place empty."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) if isinstance(c, str) else F.coalesce(c.cast("string"), F.lit(""))
@@ -144,6 +148,19 @@ def check_not_null(spark: SparkSession, root) -> DataFrame:
     return check_not_null_of(as_database(spark, root))
 
 
+def _dealt(db: Database) -> Database:
+    """The tables dealt by the first column of their keys into tasks of about ``ROWS_PER_TASK`` rows.
+
+    Nearly all keys are distinct, so counting them takes memory for each row of a task.  Child rows keep
+    their parent's first key column, so they are counted where they are.
+    """
+    counts = [db.table(t).agg(F.lit(t).alias("t"), F.count("*").alias("n")) for t in schema.KEYS]
+    for table, rows in _union(counts).collect():
+        if rows > ROWS_PER_TASK:
+            db = db.with_table(table, db.table(table).repartition(-(-rows // ROWS_PER_TASK), schema.KEYS[table][0]))
+    return db
+
+
 def _repeated(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     counts = df.where(present).groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
@@ -151,6 +168,7 @@ def _repeated(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
 
 
 def check_unique_of(db: Database) -> DataFrame:
+    db = _dealt(db)
     frames = [_repeated(db.table(t), t, k) for t, k in schema.KEYS.items()]
     el = child_elements(db)
     phone = el["phone"].where(F.col("phone_number") != "")

@@ -28,6 +28,15 @@ def test_matches_sql(spark, folder, fn, sql_name):
     assert_same_rows(got, expected, f"{sql_name} on {folder}")
 
 
+def test_unique_keys_are_counted_by_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(checks, "ROWS_PER_TASK", 500)
+    root = data_dir("sf0.001")
+    plan = checks.check_unique(spark, root)._jdf.queryExecution().executedPlan().toString()
+    rows = Database(spark, root).table("sale_product").count()
+    assert f", {-(-rows // 500)}), REPARTITION_BY_NUM" in plan
+    assert_same_rows(checks.check_unique(spark, root).collect(), duck_rows(root, sqltext.load("corpdesk.operators", "check_unique")))
+
+
 def test_planted_violations(spark):
     root = data_dir("sf0.001")
     db = Database(spark, root)
