@@ -22,8 +22,16 @@ LEAST_QUALITY, MOST_TOXICITY = 0.3, 0.7
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, row): documents with all their columns in one, out of the way of columns that operators add."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """(doc_id, text, row): documents with all columns but the text in one, out of the way of columns that operators add.
+
+    The text is the bulk of a document, so it is there only once.
+    """
+    return docs.select("doc_id", "text", F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents that ``whole_rows`` put together, with their ``columns`` in order."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +40,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is scored like an empty one, repeated rows fare alike, and an empty table stays empty.
     """
     scored = score_quality(whole_rows(docs), table(spark, sf_dir, "labels"), out="score")
-    return scored.where(F.col("score") >= LEAST_QUALITY).select("row.*")
+    return unpacked(scored.where(F.col("score") >= LEAST_QUALITY), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text is scored like an empty one, repeated rows fare alike, and an empty table stays empty.
     """
     scored = score_toxicity(whole_rows(docs), table(spark, sf_dir, "labels"), out="score")
-    return scored.where(F.col("score") < MOST_TOXICITY).select("row.*")
+    return unpacked(scored.where(F.col("score") < MOST_TOXICITY), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +64,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicate_documents(numbered.select("number", "text"), key="number").select("number", "component_id")
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
     kept = numbered.select("number", "doc_id").join(groups, "number").groupBy("component_id").agg(F.min(first)["number"].alias("number"))
-    return numbered.join(kept.select("number"), "number", "left_semi").select("row.*")
+    return unpacked(numbered.join(kept.select("number"), "number", "left_semi"), docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +74,8 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     scanned = scan_versions(whole_rows(docs))
     clean = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    row = F.col("row").withField("text", clean).withField("n_chars", F.length(clean).cast("long"))
-    return scanned.select(row.alias("row")).select("row.*").select(docs.columns)
+    row = F.col("row").withField("n_chars", F.length("text").cast("long"))
+    return unpacked(scanned.withColumn("text", clean).withColumn("row", row), docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

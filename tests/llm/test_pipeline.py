@@ -57,6 +57,14 @@ def test_an_id_used_twice_costs_no_text(spark, folder):
     assert corpus_pipeline.keep_one_of_each(spark, docs.limit(0), folder).count() == 0
 
 
+def test_documents_carry_their_text_once(spark):
+    docs = odd_rows(spark, (1, "one"), (None, None))
+    rows = corpus_pipeline.whole_rows(docs)
+    assert "text" not in rows.schema["row"].dataType.names
+    back = corpus_pipeline.unpacked(rows, docs.columns)
+    assert back.columns == docs.columns and sorted(back.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
 def test_secrets_are_blacked_out(spark, folder):
     # This credential is made up for the test.
     docs = odd_rows(spark, (1, "é password = 'abcdefghijkl' end"), (1, None), (None, "plain"), (None, "plain"))
