@@ -2,15 +2,15 @@
 
 An email address and a phone number are strong evidence, and so is a name; any two of them link two rows.  A name
 with the same street address links them as well, a name and a postcode alone do not.  Next to an email or phone, names
-agree if dropping at most one letter from each makes them equal, so "Katherine" meets "Catherine".  Agreement is always
-that of a key, and each key links every person who has it to the smallest person id with it: one edge per person and
-key, never all pairs of a block.
+agree if dropping at most one letter from each makes them equal, so "Katherine" meets "Catherine".
+
+The few persons who share a contact are compared with each other where they meet, so each contact is shuffled once and
+not once per spelling.  The persons of a crowded contact, and those of one home, meet by keys instead: a key links every
+person who has it to the smallest person id with it, one edge per person and key, never all pairs of a crowd.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,32 +44,61 @@ def spellings(name: Column) -> Column:
     return F.array_distinct(F.concat(F.array(name, in_order(name)), dropped))
 
 
-def blocking_keys(person: DataFrame) -> DataFrame:
-    """(person_id, key): pieces of evidence that together are enough, each prefixed by its kind; missing parts give none.
+def described(person: DataFrame) -> DataFrame:
+    """What is compared of each person: name, email, phones, street and postcode, each in one form.
 
     Phone numbers count whole, without punctuation and a leading 1 of eleven digits.
     Postcodes count whole, without the four-digit extension of a ZIP code.
     """
     postcode = F.regexp_replace(F.upper(trimmed("zipcode")), r"^([0-9]{5})-[0-9]{4}$", "$1")
-    base = person.select(
+    digits = F.transform("phone_numbers", lambda p: F.regexp_replace(F.regexp_replace(p, "[^0-9]", ""), "^1([0-9]{10})$", "$1"))
+    return person.select(
         "person_id", plain_name(F.col("name")).alias("name"), F.lower(trimmed("email")).alias("email"), postcode.alias("postcode"),
-        F.translate(F.lower(trimmed("address1")), ACCENTED, PLAIN).alias("street"), "phone_numbers",
+        F.translate(F.lower(trimmed("address1")), ACCENTED, PLAIN).alias("street"),
+        F.coalesce(F.array_distinct(F.filter(digits, lambda d: d != "")), F.array().cast("array<string>")).alias("phones"),
+    )
+
+
+def contacts_of(people: DataFrame) -> DataFrame:
+    """(contact, person_id, name, phones): one row per person and email or phone; next to an email, phones are evidence too."""
+    by_email = people.where(F.col("email").contains("@")).select(F.concat_ws("|", F.lit("e"), "email").alias("contact"), "person_id", "name", "phones")
+    by_phone = people.select(F.explode("phones").alias("digits"), "person_id", "name").select(
+        F.concat_ws("|", F.lit("p"), "digits").alias("contact"), "person_id", "name", F.array().cast("array<string>").alias("phones")
+    )
+    return by_email.unionByName(by_phone)
+
+
+def crowded_contacts(contacts: DataFrame, most: int) -> DataFrame:
+    """The contacts that more than ``most`` rows have."""
+    return contacts.groupBy("contact").agg(F.count("*").alias("n")).where(F.col("n") > most).select("contact")
+
+
+def agreeing_pairs(contacts: DataFrame, most: int) -> DataFrame:
+    """(person_id, anchor): persons who share a contact of at most ``most`` rows, and a phone or a name besides."""
+    few = contacts.join(crowded_contacts(contacts, most), "contact", "left_anti")
+    groups = few.groupBy("contact").agg(F.collect_list(F.struct("person_id", "name", "phones")).alias("members")).where("size(members) > 1")
+    known = groups.select(F.transform("members", lambda m: m.withField("ordered", in_order(m["name"]))).alias("members"))
+    pairs = known.select("members", F.posexplode("members").alias("at", "x")).select(
+        "x", F.explode(F.slice("members", F.col("at") + 2, F.size("members"))).alias("y")
     )
-    by_email = base.where(F.col("email").contains("@")).select("person_id", "name", F.concat_ws("|", F.lit("e"), "email").alias("contact"))
-    digits = F.regexp_replace(F.regexp_replace("phone", "[^0-9]", ""), "^1([0-9]{10})$", "$1")
-    phones = base.select("person_id", "name", "email", F.explode("phone_numbers").alias("phone")).withColumn("digits", digits).where("digits <> ''")
-    by_phone = phones.select("person_id", "name", F.concat_ws("|", F.lit("p"), "digits").alias("contact"))
-
-    contacts = by_email.unionByName(by_phone).dropDuplicates()
-    shared = contacts.groupBy("contact").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    named = contacts.where("name <> ''").join(shared, "contact").select(
-        "person_id", "contact", F.explode(spellings(F.col("name"))).alias("spelling")
-    ).select("person_id", F.concat_ws("|", "contact", "spelling").alias("key"))
-    both = phones.where(F.col("email").contains("@")).select("person_id", F.concat_ws("|", F.lit("b"), "email", "digits").alias("key"))
-    home = base.where(F.expr("name <> '' and street <> ''") & F.col("postcode").rlike("[0-9]")).select(
+    # Names with a spelling in common are at most this far apart, which is quicker to tell than to list their spellings.
+    near = F.expr("""x.name <> '' and y.name <> '' and abs(length(x.name) - length(y.name)) <= 1 and (levenshtein(x.name, y.name, 2) >= 0
+        or x.ordered = y.ordered or levenshtein(x.ordered, y.name, 1) >= 0 or levenshtein(x.name, y.ordered, 1) >= 0)""")
+    named = near & F.arrays_overlap(spellings(F.col("x.name")), spellings(F.col("y.name")))
+    agreed = pairs.where(F.col("x.person_id") != F.col("y.person_id")).where(F.arrays_overlap("x.phones", "y.phones") | named)
+    return agreed.select(F.greatest("x.person_id", "y.person_id").alias("person_id"), F.least("x.person_id", "y.person_id").alias("anchor"))
+
+
+def blocking_keys(people: DataFrame, contacts: DataFrame, most: int) -> DataFrame:
+    """(person_id, key): pieces of evidence that together are enough, for homes and for contacts of more than ``most`` rows."""
+    spelled = F.when(F.col("name") != "", spellings(F.col("name"))).otherwise(F.array().cast("array<string>"))
+    # No plain name holds a full stop, so a phone never equals a spelling.
+    evidence = F.concat(spelled, F.transform("phones", lambda d: F.concat(F.lit("."), d)))
+    crowds = contacts.join(crowded_contacts(contacts, most), "contact", "left_semi").select("person_id", "contact", F.explode(evidence).alias("evidence"))
+    home = people.where(F.expr("name <> '' and street <> ''") & F.col("postcode").rlike("[0-9]")).select(
         "person_id", F.concat_ws("|", F.lit("a"), in_order(F.col("name")), "street", "postcode").alias("key")
     )
-    return reduce(DataFrame.unionByName, [named, both, home]).dropDuplicates()
+    return crowds.select("person_id", F.concat_ws("|", "contact", "evidence").alias("key")).unionByName(home)
 
 
 def star_edges(keys: DataFrame) -> DataFrame:
@@ -78,10 +107,16 @@ def star_edges(keys: DataFrame) -> DataFrame:
     return keys.join(anchors, "key").where(F.col("person_id") != F.col("anchor")).select("person_id", "anchor").dropDuplicates()
 
 
-def person_duplicate_resolution(spark: SparkSession, root) -> DataFrame:
-    """(person_id, cluster_id, cluster_size) for every person; cluster_id is the cluster's smallest id."""
+def person_duplicate_resolution(spark: SparkSession, root, most: int = 64) -> DataFrame:
+    """(person_id, cluster_id, cluster_size) for every person; cluster_id is the cluster's smallest id.
+
+    The clusters are the same for any ``most``, the number of persons up to which those who share a contact are compared in pairs.
+    """
     person = as_database(spark, root).table("person")
-    found = connected_components(star_edges(blocking_keys(person)), "person_id", "anchor")
+    people = described(person)
+    contacts = contacts_of(people)
+    links = agreeing_pairs(contacts, most).unionByName(star_edges(blocking_keys(people, contacts, most)))
+    found = connected_components(links, "person_id", "anchor")
     clusters = person.select("person_id").distinct().join(found, F.col("person_id") == F.col("node"), "left").select(
         "person_id", F.coalesce("component", "person_id").alias("cluster_id")
     )

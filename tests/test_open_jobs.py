@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from corpdesk import schema
-from corpdesk.operators.entity_resolution import person_duplicate_resolution
+from corpdesk.operators.entity_resolution import blocking_keys, contacts_of, described, person_duplicate_resolution
 from corpdesk.plans.forecasting import demand_forecast
 from corpdesk.plans.selection_model import selection_outcome_model
 from corpdesk.sources.tables import Database
@@ -102,6 +102,22 @@ def test_two_strong_pieces_of_evidence_link_persons(spark, one, other, together)
     assert {r.cluster_size for r in person_duplicate_resolution(spark, db).collect()} == {2 if together else 1}
 
 
+def test_crowded_contacts_give_the_same_clusters_as_pairs(spark):
+    # Persons made up for the test: names one or two edits apart, turned round, missing or of one letter, at a few phones and emails.
+    names = ["ann lee", "lee ann", "anne lee", "ann leo", "anna leo", "bob", "bo", "a", "b", "", None, "an lee", "nan lee", "J. R.", "lee an"]
+    rows = [(i, names[i * 7 % 15], *[None] * 9, f"m{i % 11}@x.test" if i % 3 else None, [f"555-010{i % 8}", f"(555) 010{i % 5}"]) for i in range(60)]
+    db = Database(spark, "", {"person": spark.createDataFrame(rows + rows[:9], schema.SCHEMAS["person"])})
+    by_pairs, by_keys, mixed = (sorted(person_duplicate_resolution(spark, db, most).collect()) for most in (1_000, 1, 9))
+    assert by_pairs == by_keys == mixed and len({r.cluster_id for r in by_pairs}) > 1
+
+
+def test_strangers_at_one_phone_are_not_spelled_out(spark):
+    # Persons made up for the test.
+    rows = [(i, name, *[None] * 10, ["555-0100"]) for i, name in enumerate(("Anna Miller", "Karl Schmidt"))]
+    people = described(spark.createDataFrame(rows, schema.SCHEMAS["person"]))
+    assert blocking_keys(people, contacts_of(people), 64).count() == 0
+
+
 def test_salary_outliers_flags_inflated_payments(spark, tmp_path):
     from corpdesk.plans.analytics import salary_outliers
 
