run_script_reports: compute once what several reports share

Symptom: The run read the interviews three times to remove their copies, joined employees to their names in five reports, and summed the sale lines per product in two.
Evidence: On 0.12 GB it read 36.8 million rows and shuffled 397 MB, in 867 task seconds a GB, 621 of them JVM CPU.
Fix: Reports take distinct interviews from the typed table written before, since interviews with the same id are copies; only report 1 reads the stored panels. Named employees and units per product are computed once, kept on the executors' disks during the run, and released after it.
Effect: at 1 GB of input CPU 1254 -> 1197 s, shuffle 3.61 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.83 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4534 -> 3604 s, shuffle 25.09 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 17.12 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1125 -> 1048 s, shuffle 3.52 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.76 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpdesk import schema
 from corpdesk.operators import children
-from corpdesk.plans.script import REPORTS
+from corpdesk.plans.script import REPORTS, shared_results
 from corpdesk.plans.views import define_views
 from corpdesk.session import work_dir
 from corpdesk.sources import versioned
@@ -109,19 +112,25 @@ def read_typed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def _without_copies(spark: SparkSession, db: Database, base: str) -> Database:
-    """``db`` with the tables that may hold copies read from written ones that hold none.
+    """``db`` with distinct rows read from the typed database under ``base``, which holds no copies.
 
-    The typed database under ``base`` has most of them; only those with a list column are written here.
+    A typed table lacks the list column, so a table that has one stays as stored beside its distinct rows.
     """
-    tables = {t: db.table(t) for t in schema.TABLE_NAMES}
-    _, version = versioned.new_version(f"{base}/distinct")
-    for t in schema.MAY_REPEAT:
-        if t in schema.LIST_COLUMNS:
-            db.distinct(t).write.parquet(f"{version}/{t}")
-            tables[t] = spark.read.parquet(f"{version}/{t}")
-        else:
-            tables[t] = read_typed_table(spark, f"{base}/typed", t)
-    return Database(spark, db.root, tables, deduplicated=True)
+    typed = {t: read_typed_table(spark, f"{base}/typed", t) for t in schema.MAY_REPEAT}
+    tables = {t: typed[t] if t in typed and t not in schema.LIST_COLUMNS else db.table(t) for t in schema.TABLE_NAMES}
+    return Database(spark, db.root, tables, distinct_copies=typed)
+
+
+@contextmanager
+def computed_once(frames: list[DataFrame]) -> Iterator[None]:
+    """Keeps the rows of ``frames`` on the executors' disks; queries that contain one of them read those."""
+    try:
+        for df in frames:
+            df.persist(StorageLevel.DISK_ONLY).count()
+        yield
+    finally:
+        for df in frames:
+            df.unpersist()
 
 
 def run_script_reports(spark: SparkSession, root, out: str | None = None) -> DataFrame:
@@ -136,6 +145,7 @@ def run_script_reports(spark: SparkSession, root, out: str | None = None) -> Dat
     db = _without_copies(spark, db, base)
     define_views(spark, db)
     vid, version = versioned.new_version(f"{base}/reports")
-    written = write_all({name: report(spark, db) for name, report in REPORTS.items()}, version)
+    with computed_once(shared_results(db)):
+        written = write_all({name: report(spark, db) for name, report in REPORTS.items()}, version)
     versioned.commit(spark, f"{base}/reports", vid)
     return _counts(spark, written, "report")

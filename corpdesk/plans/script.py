@@ -23,8 +23,8 @@ from corpdesk.operators.children import (
 from corpdesk.plans import console
 from corpdesk.plans.console import DEFAULT_APPLICANT
 from corpdesk.operators.relational import top_k
-from corpdesk.plans.views import mean_amount, salary_stats
-from corpdesk.sources.tables import as_database
+from corpdesk.plans.views import mean_amount, salary_stats, units_by_product
+from corpdesk.sources.tables import Database, as_database
 
 
 def interviews_by_interviewer(spark: SparkSession, root, name: str = DEFAULT_APPLICANT, job_id: int = 11111) -> DataFrame:
@@ -190,3 +190,8 @@ REPORTS = {
     "s14_top_paid_unrounded": top_paid_unrounded,
     "s15_cheapest_vendors": cheapest_vendors,
 }
+
+
+def shared_results(db: Database) -> list[DataFrame]:
+    """What several reports build on: named employees (1, 3, 6, 11 and 14) and units sold per product (9 and 10)."""
+    return [console._named_employees(db, "name"), units_by_product(db)]

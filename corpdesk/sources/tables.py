@@ -17,13 +17,15 @@ class Database:
     """The twelve stored tables under one folder, as ``<root>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None,
-                 deduplicated: bool = False):
+                 deduplicated: bool = False, distinct_copies: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self._tables: dict[str, DataFrame] = dict(tables or {})
         # True when the stored tables are known to hold no exact repeated rows, as the
         # copies written by the de-duplicating load are; distinct() then needs no shuffle.
         self.deduplicated = deduplicated
+        # Written copies without repeated rows, which may lack a list column; distinct() reads them.
+        self._distinct_copies: dict[str, DataFrame] = dict(distinct_copies or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{schema.canonical_name(name)}.parquet"
@@ -42,6 +44,9 @@ class Database:
         per stored row once repeats are gone.  Only tables that may hold repeats are shuffled.
         """
         df = self.table(name)
+        written = self._distinct_copies.get(schema.canonical_name(name))
+        if written is not None and {*(columns or df.columns)} <= {*written.columns}:
+            return written.select(*(columns or df.columns))
         if columns:
             df = df.select(*columns)
         repeats = not self.deduplicated and schema.canonical_name(name) in schema.MAY_REPEAT
@@ -51,7 +56,8 @@ class Database:
         """A copy of this database in which ``name`` is replaced by ``df``."""
         tables = dict(self._tables)
         tables[schema.canonical_name(name)] = conform(df, schema.canonical_name(name))
-        return Database(self.spark, self.root, tables, self.deduplicated)
+        copies = {t: copy for t, copy in self._distinct_copies.items() if t != schema.canonical_name(name)}
+        return Database(self.spark, self.root, tables, self.deduplicated, copies)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
