@@ -3,8 +3,8 @@
 Parquet tables enforce neither keys nor references, so each rule is a batch job that
 returns its violations as rows ``(table_name, rule, column_name, row_key, value)``.
 ``row_key`` is the row's key values as text joined by ','.  Rules on single rows share one
-pass per table, reference checks are anti joins of distinct references against parent
-keys, and uniqueness checks are grouped counts.
+pass per table, reference checks group references with the keys of their parents, and
+uniqueness checks are grouped counts.
 """
 
 from __future__ import annotations
@@ -216,6 +216,11 @@ def _looked_up(values: list, at: str) -> Column:
     return F.get(F.array(*map(F.lit, values)), F.col(at))
 
 
+def _bit(place: Column) -> Column:
+    """A long in which only the bit at ``place`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def stored_references(db: Database) -> dict[str, DataFrame]:
     """Per stored table, its non-null references as (ref, value, row_key), those in its list column included.
 
@@ -240,23 +245,34 @@ def stored_references(db: Database) -> dict[str, DataFrame]:
     return out
 
 
+def dangling_references(db: Database) -> DataFrame:
+    """Distinct (ref, value) of references without a parent row.
+
+    References are grouped with the keys of their parents, which leaves one row for each value, however
+    many refer to it, and needs no join.  In ``uses`` each reference that has the value sets the bit of
+    its place, and the parent's own key sets the bit after the last.
+    """
+    parents = list(dict.fromkeys((ref.parent, ref.parent_column) for ref in schema.REFERENCES))
+    parent_of = [parents.index((ref.parent, ref.parent_column)) for ref in schema.REFERENCES]
+    own = len(schema.REFERENCES)
+    used = [refs.select(_looked_up(parent_of, "ref").alias("parent"), "value", _bit(F.col("ref")).alias("uses"))
+            for refs in stored_references(db).values()]
+    keys = [db.table(parent).select(F.lit(i).alias("parent"), F.col(column).alias("value"), _bit(F.lit(own)).alias("uses"))
+            for i, (parent, column) in enumerate(parents)]
+    values = _union(used + keys).groupBy("parent", "value").agg(F.bit_or("uses").alias("uses"))
+    set_bits = F.filter(F.array(*map(F.lit, range(own))), lambda ref: F.getbit("uses", ref) == 1)
+    return values.where(F.getbit("uses", F.lit(own)) == 0).select(F.explode(set_bits).alias("ref"), "value")
+
+
 def check_foreign_key_of(db: Database) -> DataFrame:
     """References without a parent row.
 
-    Distinct references, which a hot parent does not multiply, are compared with the parents'
-    keys first.  The few that dangle are written, so that Spark knows their size when it
-    plans the join that fetches their rows; tables without any are not read again.
+    The few values that dangle are written, so that Spark knows their size when it plans the
+    join that fetches their rows; tables without any are not read again.
     """
     references = stored_references(db)
-    parents = list(dict.fromkeys((ref.parent, ref.parent_column) for ref in schema.REFERENCES))
-    parent_of = [parents.index((ref.parent, ref.parent_column)) for ref in schema.REFERENCES]
-    distinct = _union([refs.select("ref", "value").dropDuplicates() for refs in references.values()])
-    keys = _union([db.table(parent).select(F.lit(i).alias("parent"), F.col(column).alias("value"))
-                   for i, (parent, column) in enumerate(parents)])
     folder = work_dir(db.spark, "dangling-references")
-    distinct.withColumn("parent", _looked_up(parent_of, "ref")).join(keys, ["parent", "value"], "left_anti").select(
-        "ref", "value"
-    ).write.parquet(folder)
+    dangling_references(db).write.parquet(folder)
     dangling = db.spark.read.schema("ref int, value long").parquet(folder)
     found = {row.ref for row in dangling.select("ref").distinct().collect()}  # at most one per declared reference
     owners = dict.fromkeys(_owner(ref) for i, ref in enumerate(schema.REFERENCES) if i in found)

@@ -85,3 +85,20 @@ def test_each_table_is_read_once(spark):
 def test_no_violations_in_empty_tables(spark, tmp_path):
     empty = Database(spark, str(tmp_path), {t: spark.createDataFrame([], s) for t, s in schema.SCHEMAS.items()})
     assert checks.all_violations(empty).collect() == []
+
+
+def test_dangling_references_are_grouped_once(spark):
+    # Employees made up for the test: 2 reports to a missing 8, 3 and its copy to a missing 9, a row without a key to 1.
+    employees = [(1, None, None, None, None, None), (2, 7, None, None, 8, None), (3, 7, None, None, 9, [(5, None, None), (None, None, None)]),
+                 (3, 7, None, None, 9, [(5, None, None), (None, None, None)]), (None, 6, None, None, 1, [])]
+    rows = {"employee": employees, "person": [(6, *[None] * 12), (None, *[None] * 12)], "employee_salary": [(1, 8, None, None), (2, 1, None, None), (3, None, None, None)]}
+    db = Database(spark, "", {t: spark.createDataFrame(rows.get(t, []), schema.SCHEMAS[t]) for t in schema.TABLE_NAMES})
+    found = checks.dangling_references(db)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert sorted((schema.REFERENCES[r.ref].path, r.value) for r in found.collect()) == [
+        ("employee.person_id", 7), ("employee.supervised_by", 8), ("employee.supervised_by", 9),
+        ("employee_department.department_id", 5), ("employee_salary.employee_id", 8)]
+    rows_found = [(r.table_name, r.row_key, r.value) for r in checks.check_foreign_key_of(db).collect()]
+    assert sorted(rows_found) == [("employee", "2", "7"), ("employee", "2", "8"), ("employee", "3", "7"), ("employee", "3", "9"),
+                                  ("employee_department", "3,5", "5"), ("employee_salary", "1", "8")]
