op9_spliced_token_counts: count windows of long texts word by word

Symptom: Counting tokens of long texts took far more CPU for each character than counting those of short ones.
Evidence: Each window of a long text was encoded with the character offsets of all its tokens. In a profile of 20,000 documents, texts beyond 32,768 characters held 12 % of the characters and took a third of the time.
Fix: Windows are still spliced where they share a word start, but their words are counted as in short texts, each frequent word once. Windows with few blanks keep the tokenizer's own words.
Effect: at 0.6 GB of input CPU 693 -> 761 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 55 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6082 -> 4766 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 145 -> 116 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 283 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,15 +1,15 @@
 """Token counts of texts of any length, as the tokenizer gives them for the whole text.
 
-A huge text is encoded in overlapping windows, each with the character offsets of its
-tokens.  Splitting into words reads left to right and keeps no memory, so from a word start
-that two neighbouring windows share, the later window's tokens are those of the whole text.
-The windows are spliced there; where they share none, the later one is encoded again from further back.
+A huge text is counted in overlapping windows, each word by word.  Splitting into words reads
+left to right and keeps no memory, so from a word start that two neighbouring windows share,
+the later window's tokens are those of the whole text.  The windows are spliced there; where
+they share none, the later one is counted again from further back.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -45,8 +45,30 @@ class TokenCounter:
         self.window, self.overlap = window, max(overlap, 2 * self.unstable)
         self.counts = Memo(lambda word: len(self.tokenizer.encode(f" {word}", add_special_tokens=False)), 800_000)
 
+    def _learn(self, words: Iterable[str]) -> None:
+        """Counts the tokens of words that are not known yet, all in one call."""
+        new = [w for w in words if w not in self.counts]
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
+            self.counts.put(word, len(encoding))
+
     def _words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where the words of a text start, and the tokens before each; both end with the totals."""
+        """Where the words of a window start, and the tokens before each; both end with the totals.
+
+        Words start at blanks, and frequent ones are counted once.  Where blanks are rare, windows would
+        share no word start, so the tokenizer's own, shorter words are taken.
+        """
+        first, words = words_apart(text)
+        if not first and words:  # The window starts with a blank, which may belong to white space before it.
+            first = f" {words.pop(0)}"
+        lengths = [len(first), *(len(word) + 1 for word in words)]
+        if max(lengths) > 4 * self.overlap:
+            return self._tokenizer_words(text)
+        self._learn({*words})
+        tokens = [len(self.tokenizer.encode(first, add_special_tokens=False)), *map(self.counts.__getitem__, words)]
+        return np.cumsum([0, *lengths]), np.cumsum([0, *tokens])
+
+    def _tokenizer_words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_words``, with the words into which the tokenizer splits the text."""
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
         words = np.array([-1 if x is None else x for x in encoding.word_ids], np.int64)
         first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]]) if len(words) else np.zeros(0, np.int64)
@@ -83,9 +105,7 @@ class TokenCounter:
         """Token counts in order; texts beyond a window are spliced, others summed over their words."""
         for start, end in text_slices(texts):
             parts = [words_apart(text) if len(text) <= self.window else None for text in texts[start:end]]
-            new = [w for w in set().union(*(p[1] for p in parts if p)) if w not in self.counts]
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast([f" {w}" for w in new], add_special_tokens=False)):
-                self.counts.put(word, len(encoding))
+            self._learn(set().union(*(p[1] for p in parts if p)))
             leading = self.tokenizer.encode_batch_fast([p[0] for p in parts if p], add_special_tokens=False)
             heads = iter(map(len, leading))
             for text, part in zip(texts[start:end], parts):
